@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.catalog import Tables
 from tessera.plans.rentals import analytics as a
+from tessera.plans.rentals import graph
 
 
 def films_per_category(spark: SparkSession, root: str) -> DataFrame:
@@ -114,3 +115,8 @@ def store_copies_by_category(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_renters_by_film(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return a.approx_distinct_renters_by_film(t.rental, t.inventory)
+
+
+def actor_collaboration_groups(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return graph.actor_collaboration_groups(t.actor, t.film_actor)

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.catalog import Tables
-from tessera.plans.retail import layers, quality, reports, snapshots
+from tessera.config import run_folder
+from tessera.plans.retail import approx, identity, layers, quality, reports, run_layers, snapshots
 
 
 def _sales(t: Tables) -> DataFrame:
@@ -182,3 +183,32 @@ def merge_customer_dumps(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_change_history(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.customer_change_history(Tables(spark, root).customer_dumps)
+
+
+# --- identities and approximate views -----------------------------------------
+
+def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return identity.resolve_customer_identities(_customers(t), t.user_profiles)
+
+
+def approx_price_quantiles_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_price_quantiles_by_product(_sales(Tables(spark, root)))
+
+
+def approx_heavy_clients(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_clients(_sales(Tables(spark, root)))
+
+
+def sample_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_sales_by_product(_sales(Tables(spark, root)))
+
+
+# --- the layered run ------------------------------------------------------------
+
+def run_retail_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Write bronze, silver and gold tables in a fresh warehouse folder under the
+    shared checkpoint folder, then answer the TV question from them."""
+    t = Tables(spark, root)
+    return run_layers.run_retail_layers(spark, t.raw_sales, t.customer_dumps, t.user_profiles,
+                                        run_folder(spark, "warehouse"))
