@@ -10,12 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Tables whose rows carry the per-row work (cleaning, parsing, joins).  When
+# one of them arrives in fewer splits than the cluster has cores (a single
+# large row group, a few big files), it is spread round-robin first, so the
+# CPU-heavy stages after the scan use every core.  A large table is read in
+# many splits and is left as it is.
+FACT_TABLES = {"raw_sales", "customer_dumps", "api_sale_pages", "rental", "payment"}
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin ``df`` into ``min_partitions`` when it has fewer."""
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 class Tables:
     """Lazy, per-folder table reader: ``Tables(spark, root).raw_sales``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, spread_facts: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.spread_facts = spread_facts
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -23,7 +39,10 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
+            if self.spread_facts and name in FACT_TABLES:
+                df = spread(df, self.spark.sparkContext.defaultParallelism)
+            self._cache[name] = df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

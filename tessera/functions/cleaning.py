@@ -18,12 +18,14 @@ YMD_SLASH = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
 YMD_DASH = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 YMON_DASH = r"^[0-9]{4}-[A-Za-z]{3}-[0-9]{1,2}$"
 
-OUTER_SPACE = r"^\s+|\s+$"
+# White-space characters removed from both ends of raw text: space, tab,
+# newline, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip_outer(c) -> Column:
     """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(as_col(c), OUTER_SPACE, "")
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_long(c) -> Column:
@@ -56,7 +58,7 @@ def clean_price(c) -> Column:
     what is left as a 64-bit integer.  Signs and decimal points are dropped
     with the rest (``12.50`` gives 1250, ``-7`` gives 7); text that is empty,
     has an inner space (``1 200``) or overflows gives null."""
-    s = F.regexp_replace(F.regexp_replace(as_col(c), r"[^0-9 ]", ""), r"^ +| +$", "")
+    s = F.btrim(F.regexp_replace(as_col(c), r"[^0-9 ]", ""), F.lit(" "))
     return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("long"))
 
 
