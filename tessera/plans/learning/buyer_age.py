@@ -3,15 +3,16 @@
 Features are built per client from silver sales with one aggregation (the
 product mix over the most common products, spend and activity), so a client
 holding a large share of the sales still costs one partially aggregated row.
-A random forest is trained, distributed, on clients whose gold profile gives
-a birth date (their band at their latest purchase) and applied to the rest.
+A multinomial logistic regression is trained, distributed, on clients whose
+gold profile gives a birth date (their band at their latest purchase) and
+applied to the rest.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +56,15 @@ def labelled_clients(features: DataFrame, gold: DataFrame) -> DataFrame:
             .where(F.col("age_band").isNotNull()))
 
 
-def train_age_model(labelled: DataFrame, feature_cols: list[str], seed: int = 11):
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60,
-                                    maxDepth=8, seed=seed)
-    return Pipeline(stages=[assembler, forest]).fit(
+def train_age_model(labelled: DataFrame, feature_cols: list[str]):
+    """Multinomial logistic regression on standardised features.  Training is
+    a distributed L-BFGS over partial gradient sums; the model holds one
+    weight per feature and band, whatever the number of clients."""
+    assembler = VectorAssembler(inputCols=feature_cols, outputCol="raw_features", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    model = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial",
+                               maxIter=100, regParam=0.1)
+    return Pipeline(stages=[assembler, scaler, model]).fit(
         labelled.withColumn("label", F.col("age_band").cast("double")))
 
 
