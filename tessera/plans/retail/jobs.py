@@ -11,7 +11,11 @@ from tessera.plans.retail import approx, identity, layers, quality, reports, run
 
 
 def _sales(t: Tables) -> DataFrame:
-    return layers.silver_sales(layers.bronze_sales(t.raw_sales))
+    """Silver sales for analysis.  The required-field check of bronze runs
+    when the layers are built (``silver_sales``, ``run_retail_layers``);
+    leaving it out here lets filters such as ``product_name = 'TV'`` reach
+    the Parquet scan."""
+    return layers.silver_sales(t.raw_sales)
 
 
 def _customers(t: Tables) -> DataFrame:
@@ -34,7 +38,7 @@ def register_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _sales(Tables(spark, root))
+    return layers.silver_sales(layers.bronze_sales(Tables(spark, root).raw_sales))
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
