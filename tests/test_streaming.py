@@ -76,3 +76,23 @@ def test_customer_dump_upserts_are_idempotent(spark, scratch):
         jobs.customer_dumps_upsert(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ck")
     table = {r.client_id: (r.email, str(r.last_seen)) for r in jobs.read_customer_table(spark, f"{scratch}/table").collect()}
     assert table == {1: ("new@x", "2022-08-02"), 2: ("c@x", "2022-08-01")}
+
+
+def test_api_staging_drops_a_day_that_fails_later(spark, scratch):
+    from tessera.streaming.api_staging import read_streamed_staging, stage_api_pages_stream
+    schema = "source_id bigint, sale_date string, page int, status int, body string, fetched_at timestamp"
+    t0 = dt.datetime(2022, 8, 2)
+    # Made-up responses: day 1 lands page 1, then page 2 arrives as a server error.
+    rec = '[{"client": "A", "purchase_date": "2022-08-01", "product": "TV", "price": 3}]'
+    first = [(1, "2022-08-01", 1, 200, rec, t0), (1, "2022-08-02", 1, 200, rec, t0),
+             (1, "2022-08-02", 2, 404, "{}", t0)]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(f"{scratch}/in")
+    stage_api_pages_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    assert sorted(r.sale_date for r in read_streamed_staging(spark, f"{scratch}/out").collect()) == \
+        ["2022-08-01", "2022-08-02"]
+    later = [(1, "2022-08-01", 2, 500, "error", t0 + dt.timedelta(minutes=1)),
+             (1, "2022-08-02", 1, 200, rec, t0 + dt.timedelta(minutes=2))]
+    spark.createDataFrame(later, schema).write.mode("append").parquet(f"{scratch}/in")
+    stage_api_pages_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+    staged = read_streamed_staging(spark, f"{scratch}/out").collect()
+    assert [(r.sale_date, r.page, r.pos) for r in staged] == [("2022-08-02", 1, 0)]
