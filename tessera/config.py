@@ -8,7 +8,6 @@ lost and its local disk with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,12 +69,3 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, inside the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """Plain file-system path for a ``file:`` or bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
