@@ -53,13 +53,18 @@ def iso_date(c) -> Column:
     return F.when(s.rlike(YMD_DASH), F.try_to_date(s, "yyyy-M-d"))
 
 
-def clean_price(c) -> Column:
+def clean_price(c, strict: bool = False) -> Column:
     """Delete every character but digits and spaces, strip outer spaces, and read
     what is left as a 64-bit integer.  Signs and decimal points are dropped
     with the rest (``12.50`` gives 1250, ``-7`` gives 7); text that is empty,
-    has an inner space (``1 200``) or overflows gives null."""
+    has an inner space (``1 200``) or overflows gives null, or fails the job
+    when ``strict``."""
     s = F.btrim(F.regexp_replace(as_col(c), r"[^0-9 ]", ""), F.lit(" "))
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("long"))
+    price = F.when(s.rlike(r"^[0-9]+$"), s.try_cast("long"))
+    if strict:
+        return F.when(price.isNull() & as_col(c).isNotNull(),
+                      F.raise_error(F.concat(F.lit("price is not a number: "), as_col(c)))).otherwise(price)
+    return price
 
 
 def is_blank(c) -> Column:

@@ -77,3 +77,11 @@ def test_require_fails_on_null(spark):
     df = spark.createDataFrame([("a",), (None,)], "v string")
     with pytest.raises(Exception, match="v is required"):
         df.select(c.require("v", "v is required")).collect()
+
+
+def test_strict_prices_fail_on_junk(spark):
+    df = spark.createDataFrame([("$5",), ("USD",)], "v string")
+    with pytest.raises(Exception, match="price is not a number"):
+        df.select(c.clean_price("v", strict=True)).collect()
+    ok = spark.createDataFrame([("$5",)], "v string")
+    assert ok.select(c.clean_price("v", strict=True)).first()[0] == 5

@@ -119,3 +119,10 @@ def test_inferred_csv_types(spark, scratch):
     _write(f"{scratch}/actor/a.csv", "actor_id,first_name,last_update\n1,PENELOPE,2022-02-15 09:34:33\n")
     df = sources.read_csv_inferred(spark, f"{scratch}/actor")
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "timestamp"]
+
+
+def test_latest_snapshot_reads_only_the_newest_dump(spark, scratch):
+    for label, email in (("2022-08-9", "old@x"), ("2022-08-10", "new@x"), ("tmp", "tmp@x")):
+        _write(f"{scratch}/customers/{label}/part.csv", f"Id,Email\n1,{email}\n")
+    df = sources.read_latest_snapshot(spark, f"{scratch}/customers", "customers", ["Id", "Email"])
+    assert [(r.Id, r.Email) for r in df.collect()] == [("1", "new@x")]
