@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tessera.operators.joins import broadcast_if_small
 
