@@ -205,22 +205,48 @@ def top_films_per_category(film, film_category, category, inventory, rental, k:
             .select("category_id", F.col("rank").cast("int").alias("rank"), "film_id", "title", "rentals"))
 
 
-def top_costar_pairs(film_actor: DataFrame, actor: DataFrame, k: int = 10) -> DataFrame:
-    """The k actor pairs sharing the most films.
-
-    Pairs are formed per film from its distinct cast, so the work per film is
-    bounded by its cast size; pair counts are combined map-side before the
-    shuffle on the pair."""
-    cast = film_actor.select("actor_id", "film_id").distinct()
+def _pair_counts(cast: DataFrame) -> DataFrame:
     a = cast.select(F.col("film_id"), F.col("actor_id").alias("actor_a"))
     b = cast.select(F.col("film_id"), F.col("actor_id").alias("actor_b"))
-    pairs = (a.join(b, "film_id").where(F.col("actor_a") < F.col("actor_b"))
-             .groupBy("actor_a", "actor_b").agg(_count().alias("films"))
-             .orderBy(F.desc("films"), F.asc("actor_a"), F.asc("actor_b")).limit(k))
+    return (a.join(b, "film_id").where(F.col("actor_a") < F.col("actor_b"))
+            .groupBy("actor_a", "actor_b").agg(_count().alias("films")))
+
+
+def _top_pairs(cast: DataFrame, k: int) -> DataFrame:
+    return _pair_counts(cast).orderBy(F.desc("films"), F.asc("actor_a"), F.asc("actor_b")).limit(k)
+
+
+def top_costar_pairs(film_actor: DataFrame, actor: DataFrame, k: int = 10,
+                     seed_actors: int = 500) -> DataFrame:
+    """The k actor pairs sharing the most films (ties by actor ids), exactly.
+
+    A pair's count is at most the film count of each of its actors.  Pairs
+    are first counted among the ``seed_actors`` actors with the most films;
+    if k pairs are found, the k-th count ``t`` means only actors with at
+    least ``t`` films can be in the answer.  When all of them were in the
+    seed, the seed's answer is exact; otherwise the count is redone over
+    exactly those actors.  Pairs are never formed for actors who cannot
+    reach the top k, so a film with a huge cast of rarely seen actors costs
+    nothing quadratic.
+    """
+    cast = film_actor.select("actor_id", "film_id").distinct().persist()
+    degree = cast.groupBy("actor_id").agg(_count().alias("films"))
+    seed = degree.orderBy(F.desc("films"), F.asc("actor_id")).limit(seed_actors)
+    seed_cast = cast.join(F.broadcast(seed.select("actor_id")), "actor_id")
+    top = _top_pairs(seed_cast, k).persist()
+    found = top.collect()
+    if len(found) == k:
+        threshold = min(r.films for r in found)
+        needed = degree.where(F.col("films") >= threshold).select("actor_id")
+        missing = needed.join(seed.select("actor_id"), "actor_id", "left_anti").limit(1).count()
+        if missing:
+            top = _top_pairs(cast.join(needed, "actor_id", "left_semi"), k)
+    else:
+        top = _top_pairs(cast, k)
     names = actor.select("actor_id", _actor_name())
     na = names.select(F.col("actor_id").alias("actor_a"), F.col("actor").alias("name_a"))
     nb = names.select(F.col("actor_id").alias("actor_b"), F.col("actor").alias("name_b"))
-    return (pairs.join(na, "actor_a", "left").join(nb, "actor_b", "left")
+    return (top.join(na, "actor_a", "left").join(nb, "actor_b", "left")
             .select("actor_a", "actor_b", "name_a", "name_b", "films"))
 
 

@@ -42,3 +42,31 @@ def test_no_python_in_the_hot_path(spark, data_dir, job):
     p = plan(job(spark, f"{data_dir}/sf0.01"))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     assert "WholeStageCodegen" in p or "Codegen" in p or "HashAggregate" in p
+
+
+def test_costar_pruning_matches_the_full_count(spark):
+    import random
+    from tessera.plans.rentals import analytics
+    rng = random.Random(9)
+    # Made-up casts: a few busy actors, many rare ones, and one film with a huge cast.
+    rows = [(a, f) for f in range(300) for a in rng.sample(range(1, 40), 4)]
+    rows += [(a, 999) for a in range(100, 400)]
+    fa = spark.createDataFrame(rows, "actor_id long, film_id long")
+    actors = spark.createDataFrame([(a, "F", "L") for a in range(1, 400)], "actor_id long, first_name string, last_name string")
+    for seed in (3, 50, 1000):
+        got = [tuple(r) for r in analytics.top_costar_pairs(fa, actors, 10, seed_actors=seed).collect()]
+        full = sorted(((a, b, n) for (a, b), n in _brute_pairs(rows).items()), key=lambda t: (-t[2], t[0], t[1]))[:10]
+        assert sorted((g[0], g[1], g[4]) for g in got) == sorted(full)
+
+
+def _brute_pairs(rows):
+    films = {}
+    for a, f in set(rows):
+        films.setdefault(f, set()).add(a)
+    counts = {}
+    for cast in films.values():
+        for a in cast:
+            for b in cast:
+                if a < b:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    return counts
