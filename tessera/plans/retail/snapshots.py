@@ -77,31 +77,37 @@ def customer_change_history(customer_dumps: DataFrame) -> DataFrame:
     """Slowly changing history: one version per run of consecutive dumps in
     which a client's set of rows stays the same.
 
-    A client's snapshot in a dump is its set of distinct converted rows.  The
-    per-client window below runs over at most one row per dump, so its size
-    is bounded by the number of dumps, not by the data.
+    A client's snapshot in a dump is its set of distinct converted rows.  Sets
+    are compared by a fingerprint (row count and the XOR of two independent
+    64-bit and 32-bit row hashes), which is order-free and never gathers a
+    client's rows in one place.  The per-client window then runs over one
+    row per dump, and each version's rows are joined back from the dump
+    where it starts.
     """
-    rows = dated_customer_rows(customer_dumps)
+    rows = dated_customer_rows(customer_dumps).select("client_id", *CUSTOMER_VALUES, "dump_date").distinct()
     dumps = (customer_dumps.select(dump_date(dump_label("src_file")).alias("dump_date"))
              .where(F.col("dump_date").isNotNull()).distinct())
     dumps = dumps.withColumn("idx", F.dense_rank().over(Window.orderBy("dump_date")))
     dumps = broadcast_if_small(dumps, MAX_DUMPS_BROADCAST)
 
-    snap = (rows.groupBy("client_id", "dump_date")
-            .agg(F.array_sort(F.collect_set(F.struct(*CUSTOMER_VALUES))).alias("snapshot"))
-            .join(dumps, "dump_date"))
+    values = [F.col(c) for c in CUSTOMER_VALUES]
+    prints = (rows.groupBy("client_id", "dump_date")
+              .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*values)).alias("h1"),
+                   F.bit_xor(F.hash(*values)).alias("h2"))
+              .join(dumps, "dump_date"))
     w = Window.partitionBy("client_id").orderBy("idx")
-    starts = snap.withColumn(
-        "new_version",
-        F.coalesce((F.lag("idx").over(w) != F.col("idx") - 1)
-                   | (F.lag("snapshot").over(w) != F.col("snapshot")), F.lit(True)).cast("int"))
+    same_as_before = ((F.lag("idx").over(w) == F.col("idx") - 1)
+                      & (F.lag("n").over(w) == F.col("n"))
+                      & (F.lag("h1").over(w) == F.col("h1"))
+                      & (F.lag("h2").over(w) == F.col("h2")))
+    starts = prints.withColumn("new_version", F.when(F.coalesce(same_as_before, F.lit(False)), 0).otherwise(1))
     versions = (starts.withColumn("version", F.sum("new_version").over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("client_id", "version")
-        .agg(F.min("dump_date").alias("valid_from"), F.max("idx").alias("last_idx"),
-             F.first("snapshot").alias("snapshot")))
+        .agg(F.min("dump_date").alias("valid_from"), F.max("idx").alias("last_idx")))
     following = dumps.select((F.col("idx") - 1).alias("last_idx"), F.col("dump_date").alias("valid_to"))
-    return (versions.join(following, "last_idx", "left")
-            .select("client_id", F.explode("snapshot").alias("r"), "valid_from", "valid_to")
-            .select("client_id", *[F.col(f"r.{c}").alias(c) for c in CUSTOMER_VALUES],
-                    "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
+    spans = (versions.join(following, "last_idx", "left")
+             .select("client_id", F.col("valid_from").alias("dump_date"), "valid_to"))
+    return (rows.join(spans, ["client_id", "dump_date"])
+            .select("client_id", *CUSTOMER_VALUES, F.col("dump_date").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))

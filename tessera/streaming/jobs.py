@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.joins import broadcast_if_small
 from tessera.plans.retail import layers, quality, snapshots
 from tessera.streaming.sinks import read_if_present, replace_whole, upsert_partitions
 
@@ -62,27 +63,37 @@ def sales_files_to_silver(spark: SparkSession, source: str, silver: str, quarant
 
 def daily_product_revenue(spark: SparkSession, source: str, output: str, checkpoint: str,
                           lateness: str = "10 days", fmt: str = "parquet", wait: bool = True,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, by_buyer: str | None = None) -> StreamingQuery:
     """Units, revenue and distinct buyers per purchase day and product.
 
     Event time is the purchase date; the watermark lets rows arrive up to
-    ``lateness`` late and bounds the state to the days still open.  Each
-    micro-batch upserts the changed (day, product) rows into a table
-    partitioned by day.  A group's distinct buyers are kept as a set, which
-    holds at most one entry per buyer of that day and product."""
+    ``lateness`` late and drops the state of days that can no longer change.
+    The streaming state holds one small row (units, revenue) per day,
+    product and buyer.  Each micro-batch upserts its changed rows into a
+    per-buyer table (``by_buyer``, partitioned by day) and recomputes the
+    daily rows of only the days it touched, so no group's buyers are ever
+    collected into one value."""
+    by_buyer = by_buyer or output.rstrip("/") + "_by_buyer"
     raw = read_new_files(spark, source, RAW_SALES_SCHEMA, fmt)
     sales = (layers.silver_sales(layers.bronze_sales(raw))
              .where(F.col("purchase_date").isNotNull())
              .withColumn("event_time", F.col("purchase_date").cast("timestamp")))
-    agg = (sales.withWatermark("event_time", lateness)
-           .groupBy("event_time", "purchase_date", "product_name")
-           .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"),
-                F.collect_set("client_id").alias("clients"))
-           .select("purchase_date", "product_name", "units", "revenue",
-                   F.size("clients").cast("long").alias("buyers")))
-    keys = ["purchase_date", "product_name"]
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert_partitions(batch, output, keys, "purchase_date"))
+    per_buyer = (sales.withWatermark("event_time", lateness)
+                 .groupBy("event_time", "purchase_date", "product_name", "client_id")
+                 .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")))
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.drop("event_time")
+        upsert_partitions(batch, by_buyer, ["purchase_date", "product_name", "client_id"], "purchase_date")
+        days = batch.select("purchase_date").distinct()
+        daily = (spark.read.parquet(by_buyer).join(broadcast_if_small(days), "purchase_date", "left_semi")
+                 .groupBy("purchase_date", "product_name")
+                 .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+                      F.count("client_id").alias("buyers")))
+        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("purchase_date").parquet(output))
+
+    writer = per_buyer.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, wait, trigger)
 
 

@@ -24,7 +24,8 @@ def read_if_present(spark, path: str) -> DataFrame | None:
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
-    """Replace the rows of ``batch``'s keys in the table at ``path``.
+    """Replace the rows of ``batch``'s keys in the table at ``path`` (keys
+    match null-safely, so a null key part is a key like any other).
 
     Only partitions that hold a key of the batch are read and rewritten
     (dynamic partition overwrite).  The merged rows are cut from their
@@ -40,8 +41,10 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
         existing = read_if_present(spark, path)
         if existing is not None:
             touched = batch.select(partition_col).distinct()
-            current = (existing.join(broadcast_if_small(touched), partition_col, "left_semi")
-                       .join(batch.select(*keys), keys, "left_anti"))
+            kept = existing.join(broadcast_if_small(touched), partition_col, "left_semi")
+            new_keys = batch.select(*[batch[k].alias(f"_new_{k}") for k in keys])
+            same_key = [kept[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
+            current = kept.join(new_keys, same_key, "left_anti")
             merged = current.unionByName(batch.select(*current.columns)).checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
