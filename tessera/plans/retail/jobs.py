@@ -144,6 +144,11 @@ def conflicting_customer_ids(spark: SparkSession, root: str) -> DataFrame:
     return reports.conflicting_customer_ids(_customers(Tables(spark, root)))
 
 
+def state_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.state_mismatches(_customers(t), t.user_profiles)
+
+
 def enrichment_fill_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.enrichment_fill_report(_customers(t), _gold(t))
@@ -175,6 +180,10 @@ def repeated_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_sales_rows(Tables(spark, root).raw_sales)
 
 
+def sales_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sales_delivery_lag(Tables(spark, root).raw_sales)
+
+
 # --- customer dumps over time -------------------------------------------------
 
 def customer_dump_labels(spark: SparkSession, root: str) -> DataFrame:

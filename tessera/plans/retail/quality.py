@@ -87,3 +87,14 @@ def repeated_sales_rows(raw_sales: DataFrame) -> DataFrame:
     return (raw_sales.groupBy(*RAW_SALES_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
+
+
+def sales_delivery_lag(raw_sales: DataFrame) -> DataFrame:
+    """Per delivery folder and lag in days (folder date minus cleaned purchase
+    date): how many rows arrived that late.  Rows whose date does not parse
+    are left out.  The largest lag sizes the lateness a stream must accept."""
+    folder = path_segment_after("src_file", "sales")
+    lag = F.datediff(iso_date(folder), clean_date("PurchaseDate"))
+    return (raw_sales.select(folder.alias("folder"), lag.alias("lag_days"))
+            .where(F.col("lag_days").isNotNull())
+            .groupBy("folder", "lag_days").agg(F.count(F.lit(1)).alias("rows")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.cleaning import age_band, age_in_years, in_days_of_month, is_blank
+from tessera.functions.cleaning import age_band, age_in_years, in_days_of_month, is_blank, strip_outer
 
 
 def _per_client_day(sales: DataFrame, *extra: str) -> DataFrame:
@@ -235,3 +235,17 @@ def enrichment_fill_report(customers: DataFrame, gold: DataFrame) -> DataFrame:
     a = long_form(after, "rows_after", "missing_after")
     return b.join(a, "field").select("field", "rows_before", "missing_before",
                                      "rows_after", "missing_after")
+
+
+def state_mismatches(customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs of (customer state, profile state) that disagree for customers
+    matched to a profile by exact email, with how many customer-profile
+    matches show each pair.  States are compared after removing outer white
+    space; a blank or missing customer state is not a disagreement (the
+    profile fills it)."""
+    matched = (customers.where(F.col("email").isNotNull() & ~is_blank("state"))
+               .select("client_id", "email", F.col("state").alias("customer_state"))
+               .join(profiles.select("email", F.col("state").alias("profile_state")), "email"))
+    return (matched.where(strip_outer("customer_state") != strip_outer("profile_state"))
+            .groupBy("customer_state", "profile_state")
+            .agg(F.count(F.lit(1)).alias("matches"), F.countDistinct("client_id").alias("customers")))
