@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is broadcast.  Past it, the join stays a
-# shuffle join and AQE may still turn it into a broadcast at runtime.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Row bound under which a lookup side (a key and a few narrow columns) is
+# broadcast, keeping it to a few megabytes.  Past it, the join stays a
+# shuffle join, and AQE may still turn it into a broadcast at runtime.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -66,7 +66,7 @@ def upsert_rows(rows: DataFrame) -> DataFrame:
     """Reduce dated customer rows (``dump_date`` plus the silver columns) to one
     row per client id: the newest dump wins, and within it the preferred row.
     Applying the same rows again, or in another order, gives the same table."""
-    newest_then_preferred = F.struct((-F.unix_date("dump_date")).alias("age"), _preference())
+    newest_then_preferred = F.struct((-F.unix_date("dump_date")).alias("newest_first"), _preference())
     values = F.struct(*CUSTOMER_VALUES, F.col("dump_date").alias("last_seen"))
     best = rows.groupBy("client_id").agg(F.min_by(values, newest_then_preferred).alias("best"))
     return best.select("client_id", *[F.col(f"best.{c}").alias(c) for c in CUSTOMER_VALUES],
