@@ -1,18 +1,17 @@
 """File sinks for the landing, staging and table layers.
 
-Writers never delete anything themselves: replacing a day or a table is done
-by Spark's own overwrite of the partitions being written, or by writing a new
+Nothing here deletes or overwrites files: days are replaced by writing new
+versions (:mod:`tessera.sinks.versioned`), and tables by writing a new
 version folder and pointing the table name at it once the write succeeded.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sinks import versioned
+
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Avro schema of staged API sales.  Every field is required; the day and the
@@ -29,76 +28,74 @@ STAGED_SALES_AVRO_SCHEMA = """{
   ]
 }"""
 
-LANDED_PAGE_SCHEMA = "value string, source_id bigint, sale_date string, run string, page int"
 STAGED_READ_SCHEMA = ("page int, pos int, client string, purchase_date date, product string, "
                       "price int, source_id bigint, sale_date string")
 QUARANTINE_READ_SCHEMA = ("page int, pos int, record string, reasons string, "
                           "source_id bigint, sale_date string")
 
 
+DAY_KEYS = ["source_id", "sale_date"]
+LANDED_READ_SCHEMA = "value string, source_id bigint, sale_date string, page int"
+
+
 def new_run_id() -> str:
-    """Sortable id of one landing run: UTC time first, then a random suffix."""
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    """Sortable id of one run: UTC time first, then a random suffix."""
+    return versioned.new_version()
 
 
-def write_landed_pages(pages: DataFrame, root: str, run_id: str) -> None:
+def write_landed_pages(pages: DataFrame, root: str, run_id: str, days: DataFrame | None = None) -> None:
     """Land each page body unchanged as its own file under
-    ``source_id=/sale_date=/run=/page=``.  A rerun of a day writes a new run
-    folder, and readers take only the newest run of each day, so the rerun
-    replaces that day (stale pages included) while other days and failed
-    days keep their earlier landing."""
-    (pages.select(F.col("body").alias("value"), "source_id", "sale_date",
-                  F.lit(run_id).alias("run"), "page")
-     .write.mode("append").partitionBy("source_id", "sale_date", "run", "page").text(root))
+    ``data/version=<run>/source_id=/sale_date=/page=``.  ``days`` lists the
+    days this run answers for (default: the days with pages); each becomes a
+    new version, so a rerun replaces those days (stale pages and all, even
+    when it lands no page) and leaves every other day as it was."""
+    versioned.write_version(pages.select(F.col("body").alias("value"), *DAY_KEYS, "page"), root,
+                            DAY_KEYS, scope=days, version=run_id, fmt="text", extra_partitions=["page"])
 
 
 def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     """The pages of the newest run of each day: ``source_id, sale_date, page, body``."""
-    raw = (spark.read.schema(LANDED_PAGE_SCHEMA).option("wholetext", True).text(root)
-           .select("source_id", "sale_date", "run", "page",
-                   F.regexp_replace("value", r"\n$", "").alias("body")))
-    newest = raw.groupBy("source_id", "sale_date").agg(F.max("run").alias("run"))
-    return raw.join(newest, ["source_id", "sale_date", "run"]).select(
-        "source_id", "sale_date", "page", "body")
+    raw = versioned.read_newest(spark, root, LANDED_READ_SCHEMA, DAY_KEYS, fmt="text", wholetext=True)
+    return raw.select(*DAY_KEYS, "page", F.regexp_replace("value", r"\n$", "").alias("body"))
 
 
-def write_by_day(df: DataFrame, root: str, fmt: str, **options) -> None:
-    """Write rows partitioned by (source_id, sale_date), replacing exactly the
-    days present in ``df`` and leaving every other day's files untouched."""
-    writer = (df.write.mode("overwrite").format(fmt)
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy("source_id", "sale_date"))
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(root)
+def landed_days(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every day the landing answers for (with or without pages)."""
+    newest = versioned.newest_versions(spark, root, DAY_KEYS)
+    return None if newest is None else newest.select(*DAY_KEYS)
 
 
-def write_staged_avro(staged: DataFrame, root: str) -> None:
-    cols = ["page", "pos", "client", "purchase_date", "product", "price", "source_id", "sale_date"]
-    write_by_day(staged.select(*cols), root, AVRO_FORMAT, avroSchema=STAGED_SALES_AVRO_SCHEMA)
+def write_staged_avro(staged: DataFrame, root: str, days: DataFrame | None = None,
+                      version: str | None = None) -> None:
+    """Staged records as Avro under the fixed record schema, as a new version
+    of the days in ``days`` (default: the days with records)."""
+    cols = ["page", "pos", "client", "purchase_date", "product", "price", *DAY_KEYS]
+    versioned.write_version(staged.select(*cols), root, DAY_KEYS, scope=days, version=version,
+                            fmt=AVRO_FORMAT, avroSchema=STAGED_SALES_AVRO_SCHEMA)
 
 
 def read_staged_avro(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.format(AVRO_FORMAT).schema(STAGED_READ_SCHEMA).load(root)
+    return (versioned.read_newest(spark, root, STAGED_READ_SCHEMA, DAY_KEYS, fmt=AVRO_FORMAT)
             .select("source_id", "sale_date", "page", "pos", "client", "purchase_date", "product", "price"))
 
 
-def write_quarantine(bad: DataFrame, root: str) -> None:
-    write_by_day(bad, root, "json")
+def write_quarantine(bad: DataFrame, root: str, days: DataFrame | None = None,
+                     version: str | None = None) -> None:
+    versioned.write_version(bad, root, DAY_KEYS, scope=days, version=version, fmt="json")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_READ_SCHEMA).json(root)
+    return versioned.read_newest(spark, root, QUARANTINE_READ_SCHEMA, DAY_KEYS, fmt="json")
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, files_per_value: int = 4,
                       max_records_per_file: int = 5_000_000) -> None:
-    """Replace a table stored partitioned by ``column`` (null values get their
-    own partition).  Rows are spread over ``files_per_value`` tasks per value
+    """Write a new table (``path`` must not exist) partitioned by ``column``
+    (null values get their own partition).  Rows are spread over ``files_per_value`` tasks per value
     by a hash of the whole row, so one busy value never lands in one task."""
     spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
     (df.repartition(F.col(column), spread)
-     .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(column).parquet(path))
 
 
@@ -109,7 +106,8 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str,
     The rows are written to a new version folder under ``root/name``; only
     after that write has succeeded (so every validation inside the plan has
     passed) is the table name pointed at the new folder.  A failed run
-    therefore leaves the previous version in place.
+    therefore leaves the previous version in place.  Dropping the old name
+    removes only the catalog entry of an external table, never its files.
     """
     path = f"{root.rstrip('/')}/{name.replace('.', '/')}/v-{new_run_id()}"
     if partition_by:
@@ -118,7 +116,10 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str,
         df.write.mode("errorifexists").parquet(path)
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; it is left as it is")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partition_by:
         spark.catalog.recoverPartitions(name)

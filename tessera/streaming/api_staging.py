@@ -2,14 +2,14 @@
 
 Responses stream in (in fetch order).  Each micro-batch
 
-1. appends its responses to a response log (one folder per micro-batch, so
-   a replayed micro-batch rewrites the same folder);
+1. appends its responses to a response log (a replayed micro-batch adds
+   the same responses again, and repeated responses count once);
 2. recomputes only the (source, day) pairs it touched, from every logged
    response of those days, with the same extraction and staging rules as
    the batch jobs;
-3. writes the staged and quarantined records of those days as a new day
-   version, and records the version of every touched day in an index — a
-   day that now fails, or lands nothing, gets a version with no rows.
+3. writes the landed pages, staged and quarantined records of those days
+   as a new version of each touched day — a day that now fails, or lands
+   nothing, gets a version with no staged rows.
 
 Readers take, for each day, the rows of its newest version.  So after all
 responses have arrived the staged table equals the batch staging, however
@@ -27,76 +27,49 @@ from tessera.operators.joins import broadcast_if_small
 from tessera.plans.ingest import api_pages
 from tessera.sinks import files
 from tessera.streaming.jobs import _start, read_new_files
-from tessera.streaming.sinks import read_if_present
 
 RESPONSE_SCHEMA = ("source_id bigint, sale_date string, page int, status int, body string, "
                    "fetched_at timestamp")
-MAX_DAYS_PER_BATCH = 1_000_000
+MAX_DAYS_PER_BATCH = 200_000
 
 
-def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def _write_version(df: DataFrame, path: str, fmt: str, **options) -> None:
-    writer = (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
-              .partitionBy("version", "source_id", "sale_date"))
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)
-
-
-def _stage_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def _stage_batch(batch: DataFrame, root: str) -> None:
     spark = batch.sparkSession
-    version = _version(batch_id)
     batch = batch.persist()
     try:
         if batch.limit(1).count() == 0:
             return
-        batch.withColumn("version", F.lit(version)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{root}/log")
+        batch.write.mode("append").parquet(f"{root}/log")
         days = broadcast_if_small(batch.select(*api_pages.DAY).distinct(), MAX_DAYS_PER_BATCH)
-        log = spark.read.schema(RESPONSE_SCHEMA + ", version string").parquet(f"{root}/log")
-        responses = log.join(days, api_pages.DAY, "left_semi").drop("version")
-        pages = api_pages.landed_pages(responses).persist()
-        files.write_landed_pages(pages, f"{root}/landing", version)
-        typed = api_pages.typed_records(pages.select(*api_pages.PAGE, "body")).withColumn("version", F.lit(version))
-        cols = ["page", "pos", "client", "purchase_date", "product", "price"]
-        _write_version(typed.where(F.col("reasons") == "").select(*cols, "version", *api_pages.DAY),
-                       f"{root}/staging", files.AVRO_FORMAT, avroSchema=files.STAGED_SALES_AVRO_SCHEMA)
-        _write_version(typed.where(F.col("reasons") != "")
-                       .select("page", "pos", "record", "reasons", "version", *api_pages.DAY),
-                       f"{root}/quarantine", "json")
-        days.withColumn("day_version", F.lit(version)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("day_version").parquet(f"{root}/index")
-        pages.unpersist()
+        responses = (spark.read.schema(RESPONSE_SCHEMA).parquet(f"{root}/log")
+                     .join(days, api_pages.DAY, "left_semi"))
+        outcomes = api_pages.day_outcomes(responses).persist()
+        pages = api_pages.landed_pages(responses, outcomes).persist()
+        version = files.new_run_id()
+        answered = outcomes.where(~F.col("failed")).select(*api_pages.DAY)
+        files.write_landed_pages(pages, f"{root}/landing", version, days=answered)
+        typed = api_pages.typed_records(pages.select(*api_pages.PAGE, "body")).persist()
+        files.write_staged_avro(typed.where(F.col("reasons") == "").select(*api_pages.STAGED_COLUMNS),
+                                f"{root}/staging", days, version)
+        files.write_quarantine(typed.where(F.col("reasons") != "")
+                               .select("page", "pos", "record", "reasons", *api_pages.DAY),
+                               f"{root}/quarantine", days, version)
+        for df in (typed, pages, outcomes):
+            df.unpersist()
     finally:
         batch.unpersist()
 
 
 def stage_api_pages_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                            wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
-    """Stage arriving API responses into ``root`` (``staging``, ``quarantine``,
-    ``landing``, with a response ``log`` and a day ``index``)."""
+    """Stage arriving API responses into ``root`` (``staging``, ``quarantine``
+    and ``landing``, kept from a response ``log``)."""
     responses = read_new_files(spark, source, RESPONSE_SCHEMA)
     writer = responses.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: _stage_batch(batch, batch_id, root))
+        lambda batch, _id: _stage_batch(batch, root))
     return _start(writer, checkpoint, wait, trigger)
 
 
-def _newest(spark: SparkSession, root: str) -> DataFrame | None:
-    index = read_if_present(spark, f"{root}/index")
-    if index is None:
-        return None
-    return index.groupBy(*api_pages.DAY).agg(F.max("day_version").alias("version"))
-
-
 def read_streamed_staging(spark: SparkSession, root: str) -> DataFrame:
     """Staged sales: the newest version of every day."""
-    newest = _newest(spark, root)
-    schema = files.STAGED_READ_SCHEMA + ", version string"
-    staged = (spark.read.format(files.AVRO_FORMAT).schema(schema).load(f"{root}/staging")
-              if newest is not None else None)
-    if staged is None:
-        return spark.createDataFrame([], files.STAGED_READ_SCHEMA).select(*api_pages.STAGED_COLUMNS)
-    return staged.join(newest, [*api_pages.DAY, "version"]).select(*api_pages.STAGED_COLUMNS)
+    return files.read_staged_avro(spark, f"{root}/staging")

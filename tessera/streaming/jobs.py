@@ -15,13 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.joins import broadcast_if_small
 from tessera.plans.retail import layers, quality, snapshots
-from tessera.streaming.sinks import read_if_present, replace_whole, upsert_partitions
+from tessera.sinks import versioned
+from tessera.streaming.sinks import replace_whole, upsert_keys
 
 RAW_SALES_SCHEMA = "CustomerId string, PurchaseDate string, Product string, Price string, src_file string"
 CUSTOMER_DUMP_SCHEMA = ("Id string, FirstName string, LastName string, Email string, "
                         "RegistrationDate string, State string, src_file string")
 PAYMENT_SCHEMA = ("payment_id bigint, customer_id bigint, staff_id int, rental_id bigint, "
                   "amount decimal(5,2), payment_date timestamp")
+BY_BUYER_SCHEMA = "product_name string, client_id bigint, units bigint, revenue bigint, purchase_date date"
+DAILY_SCHEMA = "product_name string, units bigint, revenue bigint, buyers bigint, purchase_date date"
+HOURLY_SCHEMA = "hour_start timestamp, payments bigint, revenue decimal(38,2), month date"
+OPEN_RENTALS_SCHEMA = "store_id int, open_rentals bigint, rentals bigint"
+CUSTOMER_TABLE_SCHEMA = ("client_id bigint, first_name string, last_name string, email string, "
+                         "registration_date date, state string, last_seen date")
 RENTAL_SCHEMA = ("rental_id bigint, rental_date timestamp, inventory_id bigint, customer_id bigint, "
                  "return_date timestamp, staff_id int, last_update timestamp")
 
@@ -84,19 +91,25 @@ def daily_product_revenue(spark: SparkSession, source: str, output: str, checkpo
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.drop("event_time")
-        upsert_partitions(batch, by_buyer, ["purchase_date", "product_name", "client_id"], "purchase_date")
+        upsert_keys(batch, by_buyer, ["purchase_date", "product_name", "client_id"], "purchase_date",
+                    BY_BUYER_SCHEMA)
         days = batch.select("purchase_date").distinct()
-        daily = (spark.read.parquet(by_buyer).join(broadcast_if_small(days), "purchase_date", "left_semi")
+        daily = (versioned.read_newest(spark, by_buyer, BY_BUYER_SCHEMA, ["purchase_date"])
+                 .join(broadcast_if_small(days), "purchase_date", "left_semi")
                  .groupBy("purchase_date", "product_name")
                  .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
                       F.count("client_id").alias("buyers")))
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("purchase_date").parquet(output))
+        versioned.write_version(daily, output, ["purchase_date"], scope=days)
 
     writer = per_buyer.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, wait, trigger)
 
 
+def read_daily_product_revenue(spark: SparkSession, output: str) -> DataFrame:
+    return versioned.read_newest(spark, output, DAILY_SCHEMA, ["purchase_date"]).select(
+        "purchase_date", "product_name", "units", "revenue", "buyers")
+
+
 def hourly_payment_revenue(spark: SparkSession, source: str, output: str, checkpoint: str,
                            lateness: str = "1 day", wait: bool = True,
                            trigger: dict | None = None) -> StreamingQuery:
@@ -109,10 +122,15 @@ def hourly_payment_revenue(spark: SparkSession, source: str, output: str, checkp
            .select(F.col("w.start").alias("hour_start"), "payments", "revenue",
                    F.trunc(F.to_date(F.col("w.start")), "month").alias("month")))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert_partitions(batch, output, ["hour_start"], "month"))
+        lambda batch, _id: upsert_keys(batch, output, ["hour_start"], "month", HOURLY_SCHEMA))
     return _start(writer, checkpoint, wait, trigger)
 
 
+def read_hourly_payment_revenue(spark: SparkSession, output: str) -> DataFrame:
+    return versioned.read_newest(spark, output, HOURLY_SCHEMA, ["month"]).select(
+        "hour_start", "payments", "revenue")
+
+
 def open_rentals_by_store(spark: SparkSession, source: str, inventory: DataFrame, output: str,
                           checkpoint: str, wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Live count of rentals not yet returned, and of all rentals, per store.
@@ -128,25 +146,26 @@ def open_rentals_by_store(spark: SparkSession, source: str, inventory: DataFrame
     return _start(writer, checkpoint, wait, trigger)
 
 
+def read_open_rentals(spark: SparkSession, output: str) -> DataFrame:
+    return versioned.read_newest(spark, output, OPEN_RENTALS_SCHEMA, []).select(
+        "store_id", "open_rentals", "rentals")
+
+
 def read_customer_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Newest version of the upserted customer table, or None before the first."""
-    versions = read_if_present(spark, table)
-    if versions is None:
+    if versioned.newest_versions(spark, table, []) is None:
         return None
-    newest = versions.select("version").distinct().agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    return versioned.read_newest(spark, table, CUSTOMER_TABLE_SCHEMA, []).select(
+        "client_id", "first_name", "last_name", "email", "registration_date", "state", "last_seen")
 
 
-def _apply_dumps(batch: DataFrame, table: str, batch_id: int) -> None:
+def _apply_dumps(batch: DataFrame, table: str) -> None:
     spark = batch.sparkSession
     rows = snapshots.dated_customer_rows(batch)
     current = read_customer_table(spark, table)
     if current is not None:
         rows = rows.unionByName(current.withColumnRenamed("last_seen", "dump_date"))
-    merged = snapshots.upsert_rows(rows).checkpoint()
-    (merged.withColumn("version", F.lit(f"{batch_id:012d}"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(table))
+    versioned.write_version(snapshots.upsert_rows(rows), table, [])
 
 
 def customer_dumps_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -155,9 +174,8 @@ def customer_dumps_upsert(spark: SparkSession, source: str, table: str, checkpoi
 
     Each micro-batch writes a new version of the table (the previous version
     plus the batch's dumps, newest dump winning per client); replaying a
-    micro-batch rewrites the same version, and reapplying a dump changes
-    nothing."""
+    micro-batch or reapplying a dump gives the same table again."""
     dumps = read_new_files(spark, source, CUSTOMER_DUMP_SCHEMA)
     writer = dumps.writeStream.outputMode("append").foreachBatch(
-        lambda batch, batch_id: _apply_dumps(batch, table, batch_id))
+        lambda batch, _id: _apply_dumps(batch, table))
     return _start(writer, checkpoint, wait, trigger)

@@ -1,57 +1,41 @@
 """Idempotent sinks for streaming aggregates.
 
 Aggregates in ``update`` mode emit the full current value of every group that
-changed in a micro-batch.  ``upsert_partitions`` replaces those groups in a
-Parquet table, rewriting only the partitions they fall in.  Replaying a
-micro-batch after a restart writes the same values again, so the table
-never double-counts.
+changed in a micro-batch.  ``upsert_keys`` replaces those groups in a
+versioned table (:mod:`tessera.sinks.versioned`): the groups of every
+partition key the batch touches are rewritten as a new version of that key.
+Replaying a micro-batch writes the same values again as a newer version, so
+the table never double-counts, and no file is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tessera.operators.joins import broadcast_if_small
+from tessera.sinks import versioned
 
 
-def read_if_present(spark, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
-    """Replace the rows of ``batch``'s keys in the table at ``path`` (keys
-    match null-safely, so a null key part is a key like any other).
-
-    Only partitions that hold a key of the batch are read and rewritten
-    (dynamic partition overwrite).  The merged rows are cut from their
-    lineage with a reliable checkpoint before the overwrite, because Spark
-    cannot overwrite files it is reading in the same job.
-    """
+def upsert_keys(batch: DataFrame, root: str, keys: list[str], partition_key: str, schema: str) -> None:
+    """Replace the rows of ``batch``'s keys (matched null-safely) in the table
+    at ``root``, whose versions are kept per ``partition_key``."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         if batch.limit(1).count() == 0:
             return
-        merged = batch
-        existing = read_if_present(spark, path)
-        if existing is not None:
-            touched = batch.select(partition_col).distinct()
-            kept = existing.join(broadcast_if_small(touched), partition_col, "left_semi")
-            new_keys = batch.select(*[batch[k].alias(f"_new_{k}") for k in keys])
-            same_key = [kept[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
-            current = kept.join(new_keys, same_key, "left_anti")
-            merged = current.unionByName(batch.select(*current.columns)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
+        touched = batch.select(partition_key).distinct()
+        current = (versioned.read_newest(spark, root, schema, [partition_key])
+                   .join(broadcast_if_small(touched), partition_key, "left_semi"))
+        new_keys = batch.select(*[batch[k].alias(f"_new_{k}") for k in keys])
+        kept = current.join(new_keys, [current[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys],
+                            "left_anti")
+        merged = kept.unionByName(batch.select(*kept.columns))
+        versioned.write_version(merged, root, [partition_key], scope=touched)
     finally:
         batch.unpersist()
 
 
-def replace_whole(batch: DataFrame, path: str) -> None:
-    """Replace a small result table (``complete`` mode output) with the batch."""
-    batch.write.mode("overwrite").parquet(path)
+def replace_whole(batch: DataFrame, root: str) -> None:
+    """Write a small result table (``complete`` mode output) as a new version."""
+    versioned.write_version(batch, root, [])

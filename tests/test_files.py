@@ -38,7 +38,7 @@ def test_avro_rejects_a_null_in_a_required_field(spark, scratch):
         sinks.write_staged_avro(df, f"{scratch}/staged")
 
 
-def test_staging_overwrites_only_the_days_written(spark, scratch):
+def test_staging_replaces_only_the_days_written(spark, scratch):
     day1 = spark.createDataFrame([(1, "2022-08-01", 1, 0, "A", dt.date(2022, 8, 1), "TV", 1),
                                   (1, "2022-08-01", 1, 1, "B", dt.date(2022, 8, 1), "TV", 2)], STAGED)
     day2 = spark.createDataFrame([(1, "2022-08-02", 1, 0, "C", dt.date(2022, 8, 2), "TV", 3)], STAGED)
@@ -126,3 +126,18 @@ def test_latest_snapshot_reads_only_the_newest_dump(spark, scratch):
         _write(f"{scratch}/customers/{label}/part.csv", f"Id,Email\n1,{email}\n")
     df = sources.read_latest_snapshot(spark, f"{scratch}/customers", "customers", ["Id", "Email"])
     assert [(r.Id, r.Email) for r in df.collect()] == [("1", "new@x")]
+
+
+def test_a_rerun_day_without_pages_shows_none(spark, scratch):
+    now = dt.datetime(2022, 8, 2)
+    body = json.dumps([{"client": "A", "purchase_date": "2022-08-01", "product": "TV", "price": 1}])
+    schema = "source_id bigint, sale_date string, page int, status int, body string, fetched_at timestamp"
+    first = spark.createDataFrame([(1, "2022-08-01", 1, 200, body, now), (1, "2022-08-01", 2, 404, "{}", now),
+                                   (1, "2022-08-02", 1, 200, body, now), (1, "2022-08-02", 2, 404, "{}", now)], schema)
+    sinks.write_landed_pages(api_pages.landed_pages(first), f"{scratch}/landing", "run-1")
+    # The rerun answers for day 1 with an empty first page, so it lands nothing for it.
+    second = spark.createDataFrame([(1, "2022-08-01", 1, 200, "[]", now)], schema)
+    days = api_pages.day_outcomes(second).where(~F.col("failed")).select("source_id", "sale_date")
+    sinks.write_landed_pages(api_pages.landed_pages(second), f"{scratch}/landing", "run-2", days=days)
+    got = sorted((r.sale_date, r.page) for r in sinks.read_landed_pages(spark, f"{scratch}/landing").collect())
+    assert got == [("2022-08-02", 1)]

@@ -39,7 +39,7 @@ def test_daily_revenue_stream_upserts_groups(spark, scratch):
         _land(spark, rows, f"{scratch}/in")
         jobs.daily_product_revenue(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
     got = {(r.purchase_date, r.product_name): (r.units, r.revenue, r.buyers)
-           for r in spark.read.parquet(f"{scratch}/out").collect()}
+           for r in jobs.read_daily_product_revenue(spark, f"{scratch}/out").collect()}
     assert got == {(dt.date(2022, 9, 1), "TV"): (3, 12, 3), (dt.date(2022, 9, 2), "Phone"): (2, 6, 1),
                    (dt.date(2022, 9, 5), "tv"): (1, 1, 1)}
 
@@ -52,7 +52,7 @@ def test_hourly_payments_and_open_rentals(spark, scratch):
     jobs.hourly_payment_revenue(spark, f"{scratch}/pay", f"{scratch}/hours", f"{scratch}/ck1")
     spark.createDataFrame([(3, 2, 1, 3, Decimal("4.00"), t0 + dt.timedelta(minutes=1))], pay).write.mode("append").parquet(f"{scratch}/pay")
     jobs.hourly_payment_revenue(spark, f"{scratch}/pay", f"{scratch}/hours", f"{scratch}/ck1")
-    hours = {r.hour_start: (r.payments, float(r.revenue)) for r in spark.read.parquet(f"{scratch}/hours").collect()}
+    hours = {r.hour_start: (r.payments, float(r.revenue)) for r in jobs.read_hourly_payment_revenue(spark, f"{scratch}/hours").collect()}
     assert hours == {dt.datetime(2023, 1, 1, 10): (3, 5.5)}
 
     rent = "rental_id bigint, rental_date timestamp, inventory_id bigint, customer_id bigint, return_date timestamp, " \
@@ -62,7 +62,7 @@ def test_hourly_payments_and_open_rentals(spark, scratch):
     jobs.open_rentals_by_store(spark, f"{scratch}/rent", inventory, f"{scratch}/open", f"{scratch}/ck2")
     spark.createDataFrame([(3, t0, 2, 1, None, 1, t0), (4, t0, 9, 1, None, 1, t0)], rent).write.mode("append").parquet(f"{scratch}/rent")
     jobs.open_rentals_by_store(spark, f"{scratch}/rent", inventory, f"{scratch}/open", f"{scratch}/ck2")
-    got = {r.store_id: (r.open_rentals, r.rentals) for r in spark.read.parquet(f"{scratch}/open").collect()}
+    got = {r.store_id: (r.open_rentals, r.rentals) for r in jobs.read_open_rentals(spark, f"{scratch}/open").collect()}
     assert got == {1: (1, 2), 2: (1, 1)}
 
 
