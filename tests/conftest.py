@@ -17,7 +17,8 @@ def spark():
     os.environ["PYTHONPATH"] = os.pathsep.join(
         [REPO, TESTS] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
     session = build_session("local[4]", app_name="tessera-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tessera-test-wh-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))
