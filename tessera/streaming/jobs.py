@@ -44,6 +44,17 @@ def read_new_files(spark: SparkSession, folder: str, schema: str, fmt: str = "pa
     return reader.load(folder)
 
 
+def read_raw_sales_stream(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+    """Raw sales lines as they arrive.  CSV deliveries (``sales/<day>/*.csv``)
+    carry four text columns, keep empty fields as empty text and take
+    ``src_file`` from each file's path; other formats carry ``src_file``."""
+    if fmt != "csv":
+        return read_new_files(spark, source, RAW_SALES_SCHEMA, fmt)
+    lines = read_new_files(spark, source, ", ".join(f"{c} string" for c in layers.SALES_COLUMNS), "csv")
+    return lines.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in layers.SALES_COLUMNS],
+                        F.col("_metadata.file_path").alias("src_file"))
+
+
 def _start(writer, checkpoint: str, wait: bool, trigger: dict | None, path: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -59,7 +70,7 @@ def sales_files_to_silver(spark: SparkSession, source: str, silver: str, quarant
     """Clean arriving sales files into the silver sales table (appended,
     partitioned by purchase date) and put rows that fail cleaning in a
     quarantine table beside it.  Both use the exactly-once file sink."""
-    raw = read_new_files(spark, source, RAW_SALES_SCHEMA, fmt)
+    raw = read_raw_sales_stream(spark, source, fmt)
     clean = layers.silver_sales(layers.bronze_sales(raw))
     silver_q = _start(clean.writeStream.format("parquet").outputMode("append").partitionBy("purchase_date"),
                       f"{checkpoint}/silver", wait, trigger, silver)
@@ -81,7 +92,7 @@ def daily_product_revenue(spark: SparkSession, source: str, output: str, checkpo
     daily rows of only the days it touched, so no group's buyers are ever
     collected into one value."""
     by_buyer = by_buyer or output.rstrip("/") + "_by_buyer"
-    raw = read_new_files(spark, source, RAW_SALES_SCHEMA, fmt)
+    raw = read_raw_sales_stream(spark, source, fmt)
     sales = (layers.silver_sales(layers.bronze_sales(raw))
              .where(F.col("purchase_date").isNotNull())
              .withColumn("event_time", F.col("purchase_date").cast("timestamp")))

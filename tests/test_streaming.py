@@ -96,3 +96,17 @@ def test_api_staging_drops_a_day_that_fails_later(spark, scratch):
     stage_api_pages_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
     staged = read_streamed_staging(spark, f"{scratch}/out").collect()
     assert [(r.sale_date, r.page, r.pos) for r in staged] == [("2022-08-02", 1, 0)]
+
+
+def test_sales_stream_reads_csv_deliveries(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/sales/2022-09-01")
+    # Made-up delivery file with an empty price field.
+    with open(f"{scratch}/sales/2022-09-01/part-1.csv", "w") as f:
+        f.write("CustomerId,PurchaseDate,Product,Price\n7,2022-09-01,TV,$5\n8,2022/9/1,Phone,\n")
+    jobs.sales_files_to_silver(spark, f"{scratch}/sales", f"{scratch}/silver", f"{scratch}/bad",
+                               f"{scratch}/ckpt", fmt="csv")
+    silver = sorted((r.client_id, r.price) for r in spark.read.parquet(f"{scratch}/silver").collect())
+    assert silver == [(7, 5), (8, None)]
+    bad = spark.read.parquet(f"{scratch}/bad").collect()
+    assert [(r.Price, r.src_file.endswith("2022-09-01/part-1.csv")) for r in bad] == [("", True)]
