@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.retail import layers, reports
 from tessera.sinks.files import replace_table
+from tessera.sources import files as sources
 
 
 def _database(spark: SparkSession, name: str, warehouse: str) -> None:
@@ -39,6 +40,30 @@ def run_retail_layers(spark: SparkSession, raw_sales: DataFrame, customer_dumps:
     """Build every layer in order and answer the TV question from the gold
     and silver tables as written."""
     bronze = register_bronze(spark, raw_sales, customer_dumps, user_profiles, warehouse)
+    return _silver_and_gold(spark, bronze, warehouse)
+
+
+def run_retail_layers_from_files(spark: SparkSession, sales_root: str, customers_root: str,
+                                 profiles_path: str, warehouse: str) -> DataFrame:
+    """The same run over the raw zones as delivered: sales CSV files in one
+    folder per delivery day, customer dumps as CSV in one folder per dump
+    date (only the newest dated folder is read), and profile JSON Lines."""
+    _database(spark, "bronze", warehouse)
+    bronze = {
+        "bronze_sales": layers.bronze_sales(
+            sources.read_csv_bronze(spark, sales_root, layers.SALES_COLUMNS)),
+        "bronze_customers": sources.read_latest_snapshot(
+            spark, customers_root, "customers", layers.CUSTOMER_COLUMNS, required=["Id"])
+        .select(*layers.CUSTOMER_COLUMNS),
+        "bronze_user_profiles": layers.bronze_profiles(
+            sources.read_jsonl(spark, profiles_path, sources.text_schema(layers.PROFILE_COLUMNS))),
+    }
+    for view, df in bronze.items():
+        df.createOrReplaceTempView(view)
+    return _silver_and_gold(spark, bronze, warehouse)
+
+
+def _silver_and_gold(spark: SparkSession, bronze: dict[str, DataFrame], warehouse: str) -> DataFrame:
     for db in ("silver", "gold"):
         _database(spark, db, warehouse)
     sales = replace_table(spark, layers.silver_sales(bronze["bronze_sales"]), "silver.sales",
