@@ -92,3 +92,19 @@ def test_staging_validates_records(spark):
     assert staged[5].client == " F " and str(staged[5].purchase_date) == "2022-08-01"
     bad = {r.pos: r.reasons for r in api_pages.quarantined_records(pages).collect()}
     assert bad == {1: "price", 2: "purchase_date", 3: "product", 4: "price"}
+
+
+def test_ingestion_from_the_source_is_repeatable(spark, scratch):
+    from tessera.plans.ingest.jobs import IngestTargets, ingest_days
+    from tessera.sinks import files
+    targets = IngestTargets.under(scratch)
+    report = {(r.source_id, r.sale_date): tuple(r)[2:] for r in ingest_days(spark, _responses(spark), targets).collect()}
+    # The third record carries its price as text, so it is quarantined.
+    assert report[(1, "2022-08-01")] == (2, 3, 2, 1, False)
+    assert report[(2, "2022-08-01")] == (0, 0, 0, 0, True)
+    staged = sorted(map(tuple, files.read_staged_avro(spark, targets.staging).collect()))
+    again = {(r.source_id, r.sale_date): tuple(r)[2:] for r in ingest_days(spark, _responses(spark), targets).collect()}
+    assert again == report
+    assert sorted(map(tuple, files.read_staged_avro(spark, targets.staging).collect())) == staged
+    assert sorted((r.sale_date, r.page) for r in files.read_landed_pages(spark, targets.landing).collect()) == \
+        [("2022-08-01", 1), ("2022-08-01", 2)]
