@@ -45,6 +45,14 @@ class Tables:
             self._cache[name] = df
         return self._cache[name]
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A DataFrame built once per reader from its tables (``build(self)``),
+        so a job that needs it twice plans it once."""
+        key = f"derived:{name}"
+        if key not in self._cache:
+            self._cache[key] = build(self)
+        return self._cache[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

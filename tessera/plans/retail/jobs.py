@@ -15,19 +15,21 @@ def _sales(t: Tables) -> DataFrame:
     when the layers are built (``silver_sales``, ``run_retail_layers``);
     leaving it out here lets filters such as ``product_name = 'TV'`` reach
     the Parquet scan."""
-    return layers.silver_sales(t.raw_sales)
+    return t.derived("silver_sales", lambda t: layers.silver_sales(t.raw_sales))
 
 
 def _customers(t: Tables) -> DataFrame:
-    return layers.silver_customers(layers.bronze_customers(t.customer_dumps))
+    return t.derived("silver_customers",
+                     lambda t: layers.silver_customers(layers.bronze_customers(t.customer_dumps)))
 
 
 def _profiles(t: Tables) -> DataFrame:
-    return layers.silver_user_profiles(layers.bronze_profiles(t.user_profiles))
+    return t.derived("silver_user_profiles",
+                     lambda t: layers.silver_user_profiles(layers.bronze_profiles(t.user_profiles)))
 
 
 def _gold(t: Tables) -> DataFrame:
-    return layers.gold_profiles_enriched(_customers(t), _profiles(t))
+    return t.derived("gold", lambda t: layers.gold_profiles_enriched(_customers(t), _profiles(t)))
 
 
 # --- layers -------------------------------------------------------------------
