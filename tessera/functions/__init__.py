@@ -1,0 +1 @@
+"""Column expressions that clean raw text and compute calendar values."""

@@ -1,0 +1 @@
+"""Reusable plan pieces: size-checked broadcasts, skew-safe joins, top-k, components."""

@@ -1,0 +1 @@
+"""The jobs: each subpackage has transforms and a ``jobs`` module of (spark, root) functions."""

@@ -1,0 +1 @@
+"""Paged sales API: landing, Avro staging with quarantine, per-day reports."""

@@ -1,0 +1 @@
+"""Age-band prediction, film recommendations and rental forecasts."""

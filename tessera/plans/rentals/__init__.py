@@ -1,0 +1 @@
+"""Film-rental analytics and actor collaboration groups."""

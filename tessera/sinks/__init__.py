@@ -1,0 +1 @@
+"""Writers: landed pages, Avro staging, versioned tables and table replacement."""
