@@ -46,3 +46,10 @@ def test_replace_table_leaves_a_managed_table_alone(spark, scratch):
     with pytest.raises(ValueError, match="not an external table"):
         replace_table(spark, spark.createDataFrame([("y",)], "v string"), "guard_test.kept", scratch)
     assert [r.v for r in spark.table("guard_test.kept").collect()] == ["x"]
+
+
+def test_command_line_finds_jobs_by_name():
+    from tessera.__main__ import find_job
+    from tessera.plans.rentals import jobs as rentals
+    assert find_job("films_per_category") is rentals.films_per_category
+    assert find_job("no_such_job") is None and find_job("_sales") is None
