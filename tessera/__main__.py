@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tessera.zip -m tessera top_state_tv_buyers /data/current
+    spark-submit --py-files tessera.zip tessera/__main__.py top_state_tv_buyers /data/current
     python -m tessera films_per_category /data/current --output /lake/reports/films
 
 Without ``--output`` the first rows are printed; with it the result is
