@@ -351,3 +351,35 @@ def approx_distinct_renters_by_film(rental: DataFrame, inventory: DataFrame,
                      F.approx_count_distinct("customer_id", rsd).alias("estimate")))
     return per_film.select("film_id", "rentals",
                            F.least(F.col("rentals"), F.greatest(F.lit(1), F.col("estimate"))).alias("renters"))
+
+
+def returning_renters_by_month(rental: DataFrame) -> DataFrame:
+    """Per rental month (UTC): distinct renters, first-time renters and
+    renters who rented in an earlier month."""
+    months = rental.select("customer_id", utc_month("rental_date").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    return (months.join(first, "customer_id").groupBy("month")
+            .agg(_count().alias("renters"),
+                 F.count_if(F.col("month") == F.col("first_month")).alias("new_renters"),
+                 F.count_if(F.col("month") != F.col("first_month")).alias("returning_renters")))
+
+
+def category_affinity_by_store(rental: DataFrame, inventory: DataFrame, film_category: DataFrame) -> DataFrame:
+    """Per store and category: rentals, the category's share of the store's
+    rentals, its share chain-wide, and their ratio (above 1 means the store
+    rents the category more than the chain does).  A film in two categories
+    counts for both."""
+    per_copy = rental.groupBy("inventory_id").agg(_count().alias("n"))
+    per_store_film = (per_copy.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+                      .groupBy("store_id", "film_id").agg(F.sum("n").alias("n")))
+    genres = film_category.select("film_id", "category_id").distinct()
+    cells = (per_store_film.join(genres, "film_id").groupBy("store_id", "category_id")
+             .agg(F.sum("n").cast("long").alias("rentals")))
+    store_total = Window.partitionBy("store_id")
+    category_total = Window.partitionBy("category_id")
+    everything = Window.partitionBy()
+    with_shares = cells.select(
+        "store_id", "category_id", "rentals",
+        (F.col("rentals") / F.sum("rentals").over(store_total)).alias("store_share"),
+        (F.sum("rentals").over(category_total) / F.sum("rentals").over(everything)).alias("chain_share"))
+    return with_shares.withColumn("affinity", F.col("store_share") / F.col("chain_share"))

@@ -120,3 +120,12 @@ def approx_distinct_renters_by_film(spark: SparkSession, root: str) -> DataFrame
 def actor_collaboration_groups(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return graph.actor_collaboration_groups(t.actor, t.film_actor)
+
+
+def returning_renters_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return a.returning_renters_by_month(Tables(spark, root).rental)
+
+
+def category_affinity_by_store(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return a.category_affinity_by_store(t.rental, t.inventory, t.film_category)
