@@ -383,3 +383,16 @@ def category_affinity_by_store(rental: DataFrame, inventory: DataFrame, film_cat
         (F.col("rentals") / F.sum("rentals").over(store_total)).alias("store_share"),
         (F.sum("rentals").over(category_total) / F.sum("rentals").over(everything)).alias("chain_share"))
     return with_shares.withColumn("affinity", F.col("store_share") / F.col("chain_share"))
+
+
+def late_returns_by_customer(rental, inventory, film, k: int = 10) -> DataFrame:
+    """The k customers with the most overdue days over returned rentals, with
+    how many rentals they returned late and how many they still hold
+    (ties to the smaller customer id)."""
+    overdue = overdue_rentals(rental, inventory, film)
+    per_customer = (overdue.groupBy("customer_id")
+                    .agg(F.count(F.col("days_late")).alias("late_returns"),
+                         F.coalesce(F.sum("days_late"), F.lit(0)).cast("long").alias("days_late"),
+                         F.count_if(F.col("return_date").isNull()).alias("open_rentals")))
+    return (per_customer.orderBy(F.desc("days_late"), F.asc("customer_id")).limit(k)
+            .select("customer_id", "late_returns", "days_late", "open_rentals"))

@@ -129,3 +129,8 @@ def returning_renters_by_month(spark: SparkSession, root: str) -> DataFrame:
 def category_affinity_by_store(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return a.category_affinity_by_store(t.rental, t.inventory, t.film_category)
+
+
+def late_returns_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return a.late_returns_by_customer(t.rental, t.inventory, t.film)
