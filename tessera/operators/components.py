@@ -6,12 +6,12 @@ node to a key.  Working on node–key edges avoids ever listing the node pairs
 that share a key, so a key held by a huge number of nodes costs one
 aggregation row, not a quadratic number of pairs.
 
-The labels converge by min-label propagation: each key takes the smallest
-label among its nodes, each node the smallest label among its keys, until no
-label changes.  Every step is a join plus a map-side-combined aggregation.
-Each round's labels are a reliable checkpoint in the shared checkpoint folder,
-so lineage stays one round deep and a lost executor never forces a replay of
-earlier rounds.
+The graph is contracted round by round.  Every group of nodes moves to the
+smallest label it shares a key with, moves are followed one step further
+(pointer jumping), and keys whose nodes all carry one label leave the graph.
+So the rounds grow with the logarithm of the longest chain, and each round
+works on less.  Labels, links and moves are reliable checkpoints in the shared
+checkpoint folder: a lost executor never forces a replay of earlier rounds.
 """
 
 from __future__ import annotations
@@ -28,25 +28,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
     ``nodes`` has one column ``node`` (orderable ids, e.g. long); ``edges`` has
     ``node`` and ``key``.  Edges whose node is not in ``nodes`` are ignored.
-    Returns ``node, component``.  Iterates until no label changes; the number
-    of rounds is bounded by the component diameter.
+    Returns ``node, component``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     ids = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
-    links = (edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
-             .where(F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
-             .join(ids, "n", "left_semi"))
-    links = links.checkpoint()
-    labels = ids.withColumn("c", F.col("n")).checkpoint()
+    links = (edges.select(F.col(node).alias("c"), F.col(key).alias("k"))
+             .where(F.col("c").isNotNull() & F.col("k").isNotNull()).distinct()
+             .join(ids.select(F.col("n").alias("c")), "c", "left_semi").checkpoint())
+    labels = ids.withColumn("c", F.col("n"))
     while True:
-        key_label = links.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
-        via_keys = links.join(key_label, "k").groupBy("n").agg(F.min("kc").alias("kc"))
-        updated = (labels.join(via_keys, "n", "left")
-                   .select("n", F.least("c", F.coalesce("kc", "c")).alias("c"),
-                           F.coalesce(F.col("kc") < F.col("c"), F.lit(False)).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("n", "c")
-        if updated.where("changed").limit(1).count() == 0:
+        open_keys = (links.groupBy("k").agg(F.min("c").alias("least"), F.max("c").alias("most"))
+                     .where("least < most").select("k", "least"))
+        open_links = links.join(open_keys, "k").checkpoint()
+        moves = open_links.groupBy("c").agg(F.min("least").alias("to")).where("`to` < c")
+        further = moves.select(F.col("c").alias("to"), F.col("to").alias("beyond"))
+        moves = (moves.join(further, "to", "left")
+                 .select("c", F.coalesce("beyond", "to").alias("to")).checkpoint())
+        if moves.isEmpty():
             break
+        links = (open_links.join(moves, "c", "left")
+                 .select(F.coalesce("to", "c").alias("c"), "k").distinct())
+        labels = (labels.join(moves, "c", "left")
+                  .select("n", F.coalesce("to", "c").alias("c")).checkpoint())
     return labels.select(F.col("n").alias(node), F.col("c").alias("component"))
