@@ -27,6 +27,12 @@ _POWERS = _powers(int(_ODD), SLICE_BYTES + 1)
 _INVERSES = _powers(pow(int(_ODD), -1, 2**64), SLICE_BYTES + 1)
 
 
+def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
+    if size < len(_POWERS):
+        return _POWERS, _INVERSES
+    return _powers(int(_ODD), size + 1), _powers(pow(int(_ODD), -1, 2**64), size + 1)
+
+
 def separators(characters: bytes) -> np.ndarray:
     """Lookup table that is true for the given bytes."""
     table = np.zeros(256, dtype=bool)
@@ -101,10 +107,7 @@ def find_words(content: np.ndarray, places: np.ndarray, breaks: np.ndarray) -> t
             first[cuts] = inside[cuts + 1]
             last[cuts - 1] = inside[cuts]
         begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        powers, inverses = _POWERS, _INVERSES
-        if len(part) >= len(powers):
-            powers = _powers(int(_ODD), len(part) + 1)
-            inverses = _powers(pow(int(_ODD), -1, 2**64), len(part) + 1)
+        powers, inverses = _powers_for(len(part))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[part] * powers[:len(part)], out=sums[1:])
         hashes.append(mix((sums[end] - sums[begin]) * inverses[begin]))
@@ -113,6 +116,21 @@ def find_words(content: np.ndarray, places: np.ndarray, breaks: np.ndarray) -> t
     return np.concatenate(hashes), starts, np.searchsorted(starts, places)
 
 
+def tile_hashes(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash the parts into which ``starts`` cuts all of the bytes."""
+    hashes = np.zeros(len(starts), np.uint64)
+    ends = np.append(starts[1:], len(content))
+    low = 0
+    while low < len(starts):
+        high = max(low + 1, int(np.searchsorted(ends, starts[low] + SLICE_BYTES, "right")))
+        part = content[starts[low]:ends[high - 1]]
+        powers, inverses = _powers_for(len(part))
+        begin = starts[low:high] - starts[low]
+        hashes[low:high] = mix(np.add.reduceat(_BYTE_CODES[part] * powers[:len(part)], begin) * inverses[begin])
+        low = high
+    return hashes
+
+
 def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``size`` consecutive words of each text.
 

@@ -105,3 +105,11 @@ def judge_documents(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"),
                     "host_failure_rate"))
+
+
+def without_rejected(documents: DataFrame) -> DataFrame:
+    """``documents`` that pass the rules and whose host does.  Of documents that
+    share a doc_id all go if one is rejected; rows without a doc_id stay, since
+    nothing can name them."""
+    rejected = judge_documents(documents).where("not kept").select("doc_id").distinct()
+    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)

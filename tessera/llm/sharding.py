@@ -13,10 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import written
-
-# Rows that one task numbers, about.
-ROWS_PER_RUN = 50_000
+from tessera.llm.storage import numbered, written
 
 
 def winning_shard(key: Column, weights: Sequence[float]) -> Column:
@@ -50,16 +47,4 @@ def assign_shards(documents: DataFrame, weights: Sequence[float], grown: Sequenc
         winning_shard(F.col("doc_id"), weights).alias("shard"),
         (winning_shard(F.col("doc_id"), grown) if grown else F.lit(None).cast("int")).alias("grown_shard"))
     placed = written(placed, "shards")
-    return _numbered(placed, "shard", "slot")
-
-
-def _numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
-    """Number the rows of each group from 0.  A group is cut into runs by a hash
-    of doc_id, so many tasks share a large one; earlier runs shift later ones."""
-    runs = max(1, rows.count() // ROWS_PER_RUN)
-    rows = rows.withColumn("run", F.pmod(F.xxhash64("doc_id", F.lit("run")), F.lit(runs)))
-    counts = rows.groupBy(group, "run").agg(F.count(F.lit(1)).alias("n"))
-    shifts = counts.selectExpr(group, "run", f"sum(n) over (partition by {group} order by run) - n as shift")
-    return (rows.selectExpr("*", f"row_number() over (partition by {group}, run order by doc_id) - 1 as place")
-            .join(shifts, [group, "run"]).withColumn(name, F.col("place") + F.col("shift"))
-            .drop("run", "place", "shift"))
+    return numbered(placed, "shard", ["doc_id", "text_crc32", "size"], "slot")

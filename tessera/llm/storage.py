@@ -1,8 +1,9 @@
-"""Intermediate tables of the corpus jobs."""
+"""Intermediate tables, row numbers and bounded samples for the corpus jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.config import run_folder
 
@@ -14,3 +15,35 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     folder = run_folder(spark, purpose)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0 in the column ``name``.
+
+    Every group is cut into as many runs as a shuffle has partitions, by a hash
+    of the ``order`` columns, so all tasks share the largest group.  Earlier runs
+    shift later ones.  Only rows that agree in all ``order`` columns share a run
+    by necessity."""
+    runs = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("_run", F.pmod(F.xxhash64(F.lit("run"), *order), F.lit(runs)))
+    counts = rows.groupBy(group, "_run").agg(F.count(F.lit(1)).alias("_n"))
+    shifts = counts.selectExpr(group, "_run", f"sum(_n) over (partition by {group} order by _run) - _n as _shift")
+    placed = rows.selectExpr(
+        "*", f"row_number() over (partition by {group}, _run order by {', '.join(order)}) - 1 as _place")
+    return (placed.join(shifts, [group, "_run"]).withColumn(name, F.col("_place") + F.col("_shift"))
+            .drop("_run", "_place", "_shift"))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``most`` labelled documents.
+
+    The sample is drawn by a hash of doc_id, so it is the same in every run.  It
+    has at most twice ``most`` ids, which bounds what is broadcast.  Rows without
+    a label or text are left out; of several labels for one id the larger counts.
+    """
+    known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+    share = min(1.0, most / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * most)
+    return (documents.where("text is not null").select("doc_id", "text")
+            .join(F.broadcast(drawn), "doc_id"))
