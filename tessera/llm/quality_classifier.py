@@ -30,6 +30,8 @@ DIMENSIONS = 32
 HIDDEN = 32
 # Each word's random vector has so many entries of 1 or -1.
 NONZERO = 4
+# Batches that the network learns from.
+STEPS = 6000
 # Tasks that read the sample's neighbours; each returns one table of vectors.
 VECTOR_TASKS = 32
 _AT_ONCE = 1 << 16
@@ -150,7 +152,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_documents: int =
         return [scaled.T @ back + 1e-4 * model.layers[0], back.sum(axis=0),
                 hidden.T @ error + 1e-4 * model.layers[2], error.sum(keepdims=True)]
 
-    descend(model.layers, gradients, batches(len(learned), 128, 40, seed=29), rate=0.003)
+    descend(model.layers, gradients, batches(len(learned), 128, STEPS, seed=29), rate=0.003)
     if len(held):
         margins, truth = model.margins(features[held]), truth[held]
         losses = {t: -np.mean(np.log(np.where(truth > 0, sigmoid(margins / t), sigmoid(-margins / t)) + 1e-12))

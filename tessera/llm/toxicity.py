@@ -27,6 +27,7 @@ TERM_BITS = 20
 # Terms with a weight: those that tell most about the label.
 TERMS = 512
 FACTORS = 8
+STEPS = 3000
 TOXIC_SCORE = 0.3
 
 
@@ -96,7 +97,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_documents: int
         pairs = x.T @ (error[:, None] * pooled) - (x.T @ error)[:, None] * machine.factors
         return [error.sum(keepdims=True), x.T @ error + 1e-4 * machine.linear, pairs + 1e-3 * machine.factors]
 
-    descend([machine.bias, machine.linear, machine.factors], gradients, batches(len(truth), 256, 30, seed=5))
+    descend([machine.bias, machine.linear, machine.factors], gradients, batches(len(truth), 256, STEPS, seed=5))
     return machine
 
 

@@ -11,12 +11,10 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
 
-def batches(rows: int, size: int, epochs: int, seed: int) -> Iterator[np.ndarray]:
-    """Row numbers of each batch; every epoch has its own order."""
+def batches(rows: int, size: int, steps: int, seed: int) -> Iterator[np.ndarray]:
+    """Row numbers of ``steps`` batches, drawn at random; none without rows."""
     draw = np.random.default_rng(seed)
-    for _ in range(epochs):
-        order = draw.permutation(rows)
-        yield from (order[at:at + size] for at in range(0, rows, size))
+    yield from (draw.integers(0, rows, size) for _ in range(steps if rows else 0))
 
 
 def descend(weights: list[np.ndarray], gradients: Callable[[np.ndarray], list[np.ndarray]],
