@@ -7,10 +7,10 @@ join documents into groups.
 Groups of copies can hold a large part of the corpus, so pairs are not listed
 within a band.  Only a band of a few sets compares all of them.  In a larger one
 every set is compared with one pivot, the set with the most company over all
-its bands, which for a family of edited copies is their common origin.  Two
-sets that miss the pivot can still be alike.  Having lost too much of the
-pivot's text, they then share shingles that the pivot lacks, so these shingles
-serve as keys for a second search of the same kind.
+its bands, which for a family of edited copies is their common origin.  A set
+that misses the family's pivot can still be like another copy.  The two then
+share shingles that the pivot lacks, so these shingles serve as keys for a
+second search of the same kind.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from tessera.operators.components import connected_components
 BINS = 144
 # A band with at most so many sets compares all of them.
 FEW = 8
+# A set unlike its family's pivot is compared with all that share one of its
+# own shingles, if there are at most so many.
+STRAY_COMPANY = 64
 
 
 def band_rows(percent: int, bins: int = BINS) -> int:
@@ -102,6 +105,31 @@ def _candidates(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, nearest.select("content", F.col("top.pivot").alias("pivot"))
 
 
+def _stray_candidates(added: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of a stray, a set unlike its family's pivot, and a set that
+    shares a key with it.  Where many share the key, the one with the fewest
+    keys, which is the closest to the pivot, stands for them."""
+    sizes = (added.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("stray").alias("strays"),
+                                      F.min(F.struct("n_keys", "content")).alias("least"))
+             .where("n > 1 and strays").select("key", "n", F.col("least.content").alias("other")))
+    strays = added.where("stray").select("content", "key").join(sizes, "key")
+    members = added.join(sizes.where(F.col("n") <= STRAY_COMPANY), "key").select("key", F.col("content").alias("other"))
+    met = (strays.where(F.col("n") > STRAY_COMPANY).select("content", "other")
+           .union(strays.where(F.col("n") <= STRAY_COMPANY).drop("other").join(members, "key").select("content", "other")))
+    return (met.where("content != other")
+            .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct())
+
+
+def _hubs(nearest: DataFrame) -> DataFrame:
+    """Follow pivots to pivots of more company, so that a whole family gets one.
+    Each round doubles the steps that have been followed."""
+    for _ in range(3):
+        further = nearest.select(F.col("content").alias("pivot"), F.col("pivot").alias("beyond"))
+        nearest = (nearest.join(further, "pivot", "left")
+                   .select("content", F.coalesce("beyond", "pivot").alias("pivot")))
+    return nearest
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     def side(name: str) -> DataFrame:
@@ -130,19 +158,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                 .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
     contents = written(contents, "contents")
     pairs, pivots = _candidates(contents.select("content", F.explode("bands").alias("key")))
-    pairs = written(pairs, "pairs")
+    pairs = written(pairs, "banded-pairs")
     compared = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     wanted = contents.join(compared, "content").select("first_id")
     sets = written(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
                    .mapInArrow(_full_sets(shingle_words), "content binary, shingles array<long>")
                    .dropDuplicates(["content"]), "shingle-sets")
-    links = _links(pairs, sets, percent)
+    hubs = written(_hubs(written(pivots, "pivots")), "hubs")
+    pairs = written(pairs.union(hubs.select(F.least("content", "pivot"), F.greatest("content", "pivot"))).distinct(), "pairs")
+    links = written(_links(pairs, sets, percent), "links")
 
+    found_hub = links.select("a", "b").union(links.select("b", "a")).toDF("content", "pivot").withColumn("linked", F.lit(True))
     pivot_sets = sets.select(F.col("content").alias("pivot"), F.col("shingles").alias("pivot_set"))
-    added = (pivots.join(sets, "content").join(pivot_sets, "pivot")
-             .select("content", F.explode(F.array_except("shingles", "pivot_set")).alias("key")))
-    second, _ = _candidates(added)
-    links = written(links.unionByName(_links(second.join(pairs, ["a", "b"], "left_anti"), sets, percent)), "links")
+    added = (hubs.join(found_hub, ["content", "pivot"], "left").join(sets, "content").join(pivot_sets, "pivot")
+             .select("content", F.col("linked").isNull().alias("stray"), F.array_except("shingles", "pivot_set").alias("keys"))
+             .select("content", "stray", F.size("keys").alias("n_keys"), F.explode("keys").alias("key")))
+    second = _stray_candidates(written(added, "added-shingles")).join(pairs, ["a", "b"], "left_anti")
+    links = written(links.union(_links(second, sets, percent)), "all-links")
 
     edges = links.select(F.col("a").alias("node"), F.col("b").alias("key")).union(links.select("b", "b"))
     grouped = connected_components(edges.select("node"), edges).withColumnRenamed("node", "content")
