@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     job = find_job(args.job)
     if job is None:
         parser.error(f"unknown job {args.job!r}")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = job(spark, args.data)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

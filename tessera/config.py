@@ -27,16 +27,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "tessera",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or get) a session with the recommended settings.
 
-    ``shuffle_partitions`` should be sized so a shuffle partition holds about
+    ``master`` and ``shuffle_partitions`` are left as the cluster or
+    ``spark-submit`` sets them unless given here.  ``shuffle_partitions`` should be sized so a shuffle partition holds about
     128-256 MB at the target scale; AQE coalesces small ones at runtime.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -18,19 +18,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def left_join_null_safe_skew(left: DataFrame, right: DataFrame, key: str,
-                             right_cols: list[str]) -> DataFrame:
-    """Left join on one key where left rows with a null key skip the shuffle.
-
-    A null key never matches, but a shuffle join would still hash every such
-    row to the same task.  Those rows are passed through with null right-side
-    columns instead, so a column that is often null cannot create a hot task.
-    """
-    matched = left.where(F.col(key).isNotNull()).join(
-        right.select(key, *right_cols).where(F.col(key).isNotNull()), on=key, how="left")
-    unmatched = left.where(F.col(key).isNull())
-    for c in right_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched)

@@ -1,7 +1,7 @@
 """Predict the ten-year age band of buyers whose profile gives no birth date.
 
 Features are built per client from silver sales with one aggregation (the
-product mix over the most common products, spend and activity), so a client
+product mix over hashed groups of all products, spend and activity), so a client
 holding a large share of the sales still costs one partially aggregated row.
 A multinomial logistic regression is trained, distributed, on clients whose
 gold profile gives a birth date (their band at their latest purchase) and
@@ -19,20 +19,18 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import age_band, age_in_years, strip_outer
 
-TOP_PRODUCTS = 24
+# Every product counts, in one of so many groups by a hash of its name.
+PRODUCT_GROUPS = 256
+OLDEST_AGE_BAND = 110
 
 
-def client_features(sales: DataFrame, top_products: int = TOP_PRODUCTS) -> tuple[DataFrame, list[str]]:
+def client_features(sales: DataFrame, product_groups: int = PRODUCT_GROUPS) -> tuple[DataFrame, list[str]]:
     """One row per client with purchase behaviour features, and their names."""
     s = (sales.where(F.col("client_id").isNotNull())
-         .withColumn("product_key", F.lower(strip_outer("product_name"))))
-    products = [r[0] for r in (s.groupBy("product_key").count()
-                               .orderBy(F.desc("count"), F.asc("product_key"))
-                               .limit(top_products).collect())]
-    mix = (s.groupBy("client_id").pivot("product_key", products)
-           .agg(F.count(F.lit(1))).na.fill(0))
-    mix_cols = [f"mix_{i}" for i in range(len(products))]
-    mix = mix.select("client_id", *[F.col(f"`{p}`").alias(c) for p, c in zip(products, mix_cols)])
+         .withColumn("product_group", F.pmod(F.xxhash64(F.lower(strip_outer("product_name"))), F.lit(product_groups))))
+    mix_cols = [f"mix_{i}" for i in range(product_groups)]
+    mix = (s.groupBy("client_id").pivot("product_group", list(range(product_groups)))
+           .agg(F.count(F.lit(1))).na.fill(0).toDF("client_id", *mix_cols))
     totals = (s.groupBy("client_id")
               .agg(F.count(F.lit(1)).alias("purchases"),
                    F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("spend"),
@@ -47,13 +45,14 @@ def client_features(sales: DataFrame, top_products: int = TOP_PRODUCTS) -> tuple
 
 
 def labelled_clients(features: DataFrame, gold: DataFrame) -> DataFrame:
-    """Clients with a known birth date and their age band at their latest purchase."""
+    """Clients with a known birth date and their age band at their latest purchase.  A
+    birth date that gives an impossible age is left out."""
     births = (gold.where(F.col("client_id").isNotNull() & F.col("birth_date").isNotNull())
               .groupBy("client_id").agg(F.max("birth_date").alias("birth_date")))
     return (features.join(births, "client_id")
             .where(F.col("last_purchase").isNotNull())
             .withColumn("age_band", age_band(age_in_years("birth_date", "last_purchase")))
-            .where(F.col("age_band").isNotNull()))
+            .where(F.col("age_band").between(0, OLDEST_AGE_BAND)))
 
 
 def train_age_model(labelled: DataFrame, feature_cols: list[str]):
@@ -82,7 +81,7 @@ def predict_buyer_age_band(sales: DataFrame, customers: DataFrame, gold: DataFra
     features, cols = client_features(sales)
     labelled = labelled_clients(features, gold)
     model = train_age_model(labelled, cols)
-    known = labelled.select("client_id")
+    known = gold.where("birth_date is not null").select("client_id")
     wanted = (customers.where(F.col("client_id").isNotNull()).select("client_id").distinct()
               .join(known, "client_id", "left_anti"))
     return predict_age_bands(model, features.join(wanted, "client_id"))

@@ -32,15 +32,15 @@ def daily_category_rentals(rental: DataFrame, inventory: DataFrame, film_categor
             .select("category_id", "day", F.coalesce("rentals", F.lit(0)).cast("long").alias("rentals")))
 
 
-def seasonal_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 26) -> DataFrame:
+def seasonal_forecast(daily: DataFrame, horizon: int = 28, half_life: int = 91) -> DataFrame:
     """Forecast ``horizon`` days after the last day as a level times a weekday
-    factor.  The level is each category's mean daily rentals over the last
-    ``weeks`` weeks; the weekday factor (mean of that weekday over the mean
+    factor.  The level is each category's mean daily rentals, in which a day
+    counts half as much as one ``half_life`` days later; the weekday factor (mean of that weekday over the mean
     of all days) is pooled over every category and the whole history, so a
     small category does not chase its own noise."""
     last = F.lit(daily.agg(F.max("day")).first()[0])
-    level = (daily.where(F.col("day") > F.date_sub(last, 7 * weeks))
-             .groupBy("category_id").agg(F.avg("rentals").alias("level")))
+    weight = F.pow(F.lit(0.5), F.datediff(last, "day") / half_life)
+    level = daily.groupBy("category_id").agg((F.sum(F.col("rentals") * weight) / F.sum(weight)).alias("level"))
     by_day = daily.withColumn("dow", F.dayofweek("day"))
     overall = F.lit(by_day.agg(F.avg("rentals")).first()[0])
     factor = by_day.groupBy("dow").agg(F.coalesce(F.avg("rentals") / overall, F.lit(1.0)).alias("factor"))

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tessera.config import checkpoint_root
 
-INT_MAX = 2 ** 31 - 1
-
 
 def rental_counts(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     """(customer_id, film_id, rentals) for rentals of existing films."""
@@ -28,10 +26,14 @@ def rental_counts(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> D
             .groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("rentals")))
 
 
-def _check_int_ids(counts: DataFrame) -> None:
-    row = counts.agg(F.max("customer_id"), F.min("customer_id"), F.max("film_id"), F.min("film_id")).first()
-    if row[0] is not None and (row[0] > INT_MAX or row[1] < 0 or row[2] > INT_MAX or row[3] < 0):
-        raise ValueError("ALS needs customer and film ids between 0 and 2^31 - 1")
+def dense_ids(rows: DataFrame, column: str) -> DataFrame:
+    """``column`` and ``dense``, its place among all distinct values.  Sorted ranges
+    number their own values and are shifted by the ranges before them."""
+    ranges = (rows.select(column).distinct().repartitionByRange(column)
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    shifts = ranges.groupBy("part").count().selectExpr("part", "sum(count) over (order by part) - count as shift")
+    return (ranges.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy(column)))
+            .join(shifts, "part").select(column, (F.col("place") + F.col("shift") - 1).cast("int").alias("dense")))
 
 
 def train_als(counts: DataFrame, rank: int = 16, max_iter: int = 10, reg: float = 0.05,
@@ -72,7 +74,13 @@ def recommend_unseen(model, counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def recommend_films(rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 10) -> DataFrame:
-    counts = rental_counts(rental, inventory, film).persist()
-    _check_int_ids(counts)
-    model = train_als(counts)
-    return recommend_unseen(model, counts, k)
+    """The k best-scored unseen films per customer.  The model works on 32-bit ids,
+    so customers and films get dense numbers first, whatever their own ids are."""
+    checkpoint_root(rental.sparkSession)
+    counts = rental_counts(rental, inventory, film).checkpoint()
+    customers = dense_ids(counts, "customer_id").withColumnRenamed("dense", "user").checkpoint()
+    films = dense_ids(counts, "film_id").withColumnRenamed("dense", "item").checkpoint()
+    numbered = (counts.join(customers, "customer_id").join(films, "film_id")
+                .select(F.col("user").alias("customer_id"), F.col("item").alias("film_id"), "rentals").checkpoint())
+    best = recommend_unseen(train_als(numbered), numbered, k).toDF("user", "rank", "item", "score")
+    return best.join(customers, "user").join(films, "item").select("customer_id", "rank", "film_id", "score")

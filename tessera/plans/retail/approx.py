@@ -7,7 +7,7 @@ summary, and a seeded stratified sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import broadcast_if_small
@@ -51,20 +51,22 @@ def approx_heavy_clients(sales: DataFrame, min_share: float = 0.01,
             .select("client_id", "sales", (F.col("sales") / F.lit(total)).alias("share")))
 
 
-def sample_sales_by_product(sales: DataFrame, fraction: float = 0.01, seed: int = 7,
-                            min_group: int = 100) -> DataFrame:
+def row_draw(seed: int = 7) -> Column:
+    """A number from 0 to 1 for each row of a file scan.  It follows from the seed,
+    the file's name and the row's place in it, however the scan is split."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return F.pmod(place, F.lit(2**53)) / F.lit(float(2**53))
+
+
+def sample_sales_by_product(sales: DataFrame, fraction: float = 0.01, min_group: int = 100) -> DataFrame:
     """A stratified Bernoulli sample of about ``fraction`` of the rows of every
     product, plus, for products with at least ``min_group`` rows, the row with
     the smallest draw, so no such product is left without a row.
 
-    Each row's draw comes from ``rand(seed)``, so the same input files and
-    seed give the same sample.  Per-product minima are one small aggregation;
-    no product's rows are ever gathered in one task.
+    ``sales`` carries each row's ``draw`` (see :func:`row_draw`).  Per-product
+    minima are one small aggregation; no product's rows are ever gathered in one task.
     """
-    drawn = sales.withColumn("_u", F.rand(seed))
-    per_product = (drawn.groupBy("product_name")
-                   .agg(F.count(F.lit(1)).alias("_n"), F.min("_u").alias("_u_min")))
-    keep = (F.col("_u") < fraction) | ((F.col("_n") >= min_group) & (F.col("_u") == F.col("_u_min")))
-    return (drawn.join(broadcast_if_small(per_product), "product_name")
-            .where(keep)
+    per_product = sales.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least"))
+    return (sales.join(per_product, "product_name")
+            .where((F.col("draw") < fraction) | ((F.col("n") >= min_group) & (F.col("draw") == F.col("least"))))
             .select("client_id", "purchase_date", "product_name", "price"))

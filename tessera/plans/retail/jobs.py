@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.catalog import Tables
 from tessera.config import run_folder
+from tessera.sinks.files import replace_table
+from tessera.sources.files import external_table
 from tessera.plans.retail import approx, identity, layers, quality, reports, run_layers, snapshots
 
 
@@ -32,32 +34,57 @@ def _gold(t: Tables) -> DataFrame:
     return t.derived("gold", lambda t: layers.gold_profiles_enriched(_customers(t), _profiles(t)))
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the table ``name`` with ``df`` and return the table's rows."""
+    return replace_table(spark, df, name, run_folder(spark, "warehouse"), partition_by).select(df.columns)
+
+
 # --- layers -------------------------------------------------------------------
 
 def register_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze sales rows: all sales lines as text, source column names."""
-    return layers.bronze_sales(Tables(spark, root).raw_sales)
+    """Name the delivered files as tables without copying them, and return bronze sales.
+
+    ``bronze.sales`` and ``bronze.user_profiles`` show all lines,
+    ``bronze.customers`` the newest dump, all as text under their source names."""
+    t = Tables(spark, root)
+    for table in ("raw_sales", "customer_dumps", "user_profiles"):
+        external_table(spark, f"bronze.{table}", t.path(table), "parquet")
+    newest = " OR ".join("startswith(src_file, '{}')".format(folder.replace("\\", r"\\").replace("'", r"\'"))
+                         for folder in layers.newest_dump_folders(spark.table("bronze.customer_dumps")))
+    for view, source in (("sales", f"{', '.join(layers.SALES_COLUMNS)} FROM bronze.raw_sales"),
+                         ("customers", f"{', '.join(layers.CUSTOMER_COLUMNS)} FROM bronze.customer_dumps WHERE {newest}")):
+        spark.sql(f"CREATE OR REPLACE VIEW bronze.{view} AS SELECT {source}")
+    return layers.bronze_sales(spark.table("bronze.sales"))
 
 
 def silver_sales(spark: SparkSession, root: str) -> DataFrame:
-    return layers.silver_sales(layers.bronze_sales(Tables(spark, root).raw_sales))
+    """Replace ``silver.sales``, partitioned by purchase date, and report its null
+    counts in ``silver.sales_null_counts``."""
+    sales = _stored(spark, layers.silver_sales(layers.bronze_sales(Tables(spark, root).raw_sales)),
+                    "silver.sales", partition_by="purchase_date")
+    _stored(spark, quality.null_counts(sales, ["client_id", "purchase_date", "price"]), "silver.sales_null_counts")
+    return sales
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _customers(Tables(spark, root))
+    """Replace ``silver.customers``."""
+    return _stored(spark, _customers(Tables(spark, root)), "silver.customers")
 
 
 def silver_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return _profiles(Tables(spark, root))
+    """Replace ``silver.user_profiles``."""
+    return _stored(spark, _profiles(Tables(spark, root)), "silver.user_profiles")
 
 
 def gold_profiles_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """Replace ``gold.user_profiles``."""
     t = Tables(spark, root)
-    return layers.gold_profiles_as_coded(_customers(t), _profiles(t))
+    return _stored(spark, layers.gold_profiles_as_coded(_customers(t), _profiles(t)), "gold.user_profiles")
 
 
 def gold_profiles_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return _gold(Tables(spark, root))
+    """Replace ``gold.user_profiles_enriched``."""
+    return _stored(spark, _gold(Tables(spark, root)), "gold.user_profiles_enriched")
 
 
 def latest_customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +186,8 @@ def enrichment_fill_report(spark: SparkSession, root: str) -> DataFrame:
 # --- raw data quality ---------------------------------------------------------
 
 def quarantine_raw_sales(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quarantined_sales(Tables(spark, root).raw_sales)
+    """Replace ``quarantine.raw_sales`` with the raw rows that fail cleaning."""
+    return _stored(spark, quality.quarantined_sales(Tables(spark, root).raw_sales), "quarantine.raw_sales")
 
 
 def sales_quality_by_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +225,8 @@ def merge_customer_dumps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_change_history(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.customer_change_history(Tables(spark, root).customer_dumps)
+    """Replace ``silver.customer_history``."""
+    return _stored(spark, snapshots.customer_change_history(Tables(spark, root).customer_dumps), "silver.customer_history")
 
 
 # --- identities and approximate views -----------------------------------------
@@ -216,7 +245,8 @@ def approx_heavy_clients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return approx.sample_sales_by_product(_sales(Tables(spark, root)))
+    raw = spark.read.parquet(Tables(spark, root).path("raw_sales"))
+    return approx.sample_sales_by_product(layers.silver_sales(raw.withColumn("draw", approx.row_draw()), keep=("draw",)))
 
 
 # --- the layered run ------------------------------------------------------------

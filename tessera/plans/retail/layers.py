@@ -3,20 +3,21 @@
 The raw inputs arrive as text exactly as the source systems deliver them:
 sales lines from daily CSV deliveries, daily full customer dumps and profile
 lines.  Each layer is a pure DataFrame transform of the previous one; writing
-is done separately by :mod:`tessera.sinks.tables`, so a whole layer is one
+is done separately by :mod:`tessera.sinks.files`, so a whole layer is one
 Catalyst plan that is validated before anything is replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import (
     clean_date, clean_long, clean_price, fill_missing, iso_date, name_token,
     path_segment_after, require,
 )
-from tessera.operators.joins import left_join_null_safe_skew
 
 SALES_COLUMNS = ["CustomerId", "PurchaseDate", "Product", "Price"]
 CUSTOMER_COLUMNS = ["Id", "FirstName", "LastName", "Email", "RegistrationDate", "State"]
@@ -51,30 +52,28 @@ def dump_date(label) -> F.Column:
     return iso_date(label)
 
 
-def latest_dump_label(customer_dumps: DataFrame, path_col: str = "src_file") -> str:
-    """Resolve the newest dated dump label.
+def newest_dump_folders(customer_dumps: DataFrame, path_col: str = "src_file") -> list[str]:
+    """Path prefixes of the newest dated dump.
 
-    Only the distinct labels are aggregated and a single label returns to the
-    driver; the dump itself is then read by filtering on it, which prunes
-    whole folders when the dumps are stored by label.  Labels are compared as
-    dates, never as text, and labels that are not dates are ignored.
+    Labels are compared as dates, never as text, and labels that are not dates
+    are ignored.  Folders that spell the same day differently (``2022-08-9`` and
+    ``2022-08-09``) form one dump.  Only these few prefixes return to the driver.
     """
-    row = (customer_dumps
-           .select(dump_label(F.col(path_col)).alias("label"))
-           .distinct()
-           .select("label", dump_date("label").alias("d"))
-           .where(F.col("d").isNotNull())
-           .agg(F.max_by("label", "d").alias("label"))
-           .first())
-    if row is None or row["label"] is None:
+    folder = F.regexp_extract(path_col, r"^((?:.*?/)?customers/[^/]+/)", 1)
+    row = (customer_dumps.select(folder.alias("folder"), dump_date(dump_label(F.col(path_col))).alias("d"))
+           .where(F.col("d").isNotNull() & (F.col("folder") != "")).distinct()
+           .groupBy("d").agg(F.collect_set("folder").alias("folders"))
+           .agg(F.max_by("folders", "d").alias("folders")).first())
+    if row is None or row["folders"] is None:
         raise ValueError("no customer dump folder is named by a date")
-    return row["label"]
+    return sorted(row["folders"])
 
 
 def latest_customer_snapshot(customer_dumps: DataFrame) -> DataFrame:
-    """Every raw row of the newest dated dump, unchanged."""
-    label = latest_dump_label(customer_dumps)
-    return customer_dumps.where(dump_label("src_file") == F.lit(label))
+    """Every raw row of the newest dated dump, unchanged.  The path prefix is
+    pushed into the scan, which skips the older dumps' row groups."""
+    in_folder = [F.col("src_file").startswith(folder) for folder in newest_dump_folders(customer_dumps)]
+    return customer_dumps.where(reduce(Column.__or__, in_folder))
 
 
 def bronze_customers(customer_dumps: DataFrame) -> DataFrame:
@@ -86,13 +85,14 @@ def bronze_customers(customer_dumps: DataFrame) -> DataFrame:
 
 # --- silver -----------------------------------------------------------------
 
-def silver_sales(bronze: DataFrame) -> DataFrame:
-    """Typed, renamed sales: one row per bronze row, repeats and nulls kept."""
+def silver_sales(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, renamed sales: one row per bronze row, repeats and nulls kept;
+    ``keep`` names extra columns to carry along unchanged."""
     return bronze.select(
         clean_long("CustomerId").alias("client_id"),
         clean_date("PurchaseDate").alias("purchase_date"),
         F.col("Product").alias("product_name"),
-        clean_price("Price").alias("price"),
+        clean_price("Price").alias("price"), *keep,
     )
 
 
@@ -133,30 +133,22 @@ def silver_user_profiles(bronze: DataFrame) -> DataFrame:
 # --- gold -------------------------------------------------------------------
 
 _PROFILE_PICK = {"state": "p_state", "birth_date": "p_birth_date",
-                 "full_name": "p_full_name", "phone_number": "p_phone_number"}
+                 "full_name": "p_full_name", "phone_number": "p_phone_number", "email": "p_email"}
 
 
 def _customers_with_profiles(customers: DataFrame, profiles: DataFrame) -> DataFrame:
     right = profiles.select(F.col("email"), *[F.col(k).alias(v) for k, v in _PROFILE_PICK.items()])
-    return left_join_null_safe_skew(customers, right, "email", list(_PROFILE_PICK.values()))
+    return customers.join(right, "email", "left")
 
 
 def gold_profiles_as_coded(customers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Gold as the original job computes it: names from the customer when a
-    profile matched (the profile name is only used when it is null, which it
-    never is), and state, birth date and phone from the profile."""
-    j = _customers_with_profiles(customers, profiles)
-    no_profile_name = F.col("p_full_name").isNull()
-    return j.select(
-        "client_id", "email", "registration_date",
-        F.col("p_state").alias("state"),
-        F.col("p_birth_date").alias("birth_date"),
-        F.col("p_phone_number").alias("phone_number"),
-        F.when(no_profile_name, name_token("p_full_name", 0))
-         .otherwise(F.col("first_name")).alias("first_name"),
-        F.when(no_profile_name, name_token("p_full_name", 1))
-         .otherwise(F.col("last_name")).alias("last_name"),
-    )
+    """One row per customer and matching profile: the profile's state, birth date
+    and phone, and the customer's name.  A customer without a profile keeps
+    only id, email and registration date."""
+    found = _customers_with_profiles(customers, profiles)
+    names = [F.when(F.col("p_email").isNotNull(), F.col(c)).alias(c) for c in ("first_name", "last_name")]
+    return found.select("client_id", "email", "registration_date", F.col("p_state").alias("state"),
+                        F.col("p_birth_date").alias("birth_date"), F.col("p_phone_number").alias("phone_number"), *names)
 
 
 def gold_profiles_enriched(customers: DataFrame, profiles: DataFrame) -> DataFrame:

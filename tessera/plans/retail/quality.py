@@ -98,3 +98,8 @@ def sales_delivery_lag(raw_sales: DataFrame) -> DataFrame:
     return (raw_sales.select(folder.alias("folder"), lag.alias("lag_days"))
             .where(F.col("lag_days").isNotNull())
             .groupBy("folder", "lag_days").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row: ``row_count``, and for each column how many rows lack a value."""
+    return rows.agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns])

@@ -246,6 +246,7 @@ def state_mismatches(customers: DataFrame, profiles: DataFrame) -> DataFrame:
     matched = (customers.where(F.col("email").isNotNull() & ~is_blank("state"))
                .select("client_id", "email", F.col("state").alias("customer_state"))
                .join(profiles.select("email", F.col("state").alias("profile_state")), "email"))
-    return (matched.where(strip_outer("customer_state") != strip_outer("profile_state"))
+    matched = matched.withColumns({c: strip_outer(c) for c in ("customer_state", "profile_state")})
+    return (matched.where("customer_state != profile_state")
             .groupBy("customer_state", "profile_state")
             .agg(F.count(F.lit(1)).alias("matches"), F.countDistinct("client_id").alias("customers")))

@@ -90,7 +90,8 @@ def customer_change_history(customer_dumps: DataFrame) -> DataFrame:
     dumps = dumps.withColumn("idx", F.dense_rank().over(Window.orderBy("dump_date")))
     dumps = broadcast_if_small(dumps, MAX_DUMPS_BROADCAST)
 
-    values = [F.col(c) for c in CUSTOMER_VALUES]
+    # Hashes skip nulls, so each value is hashed together with whether it is null.
+    values = [part for c in CUSTOMER_VALUES for part in (F.col(c), F.col(c).isNull())]
     prints = (rows.groupBy("client_id", "dump_date")
               .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*values)).alias("h1"),
                    F.bit_xor(F.hash(*values)).alias("h2"))

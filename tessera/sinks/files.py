@@ -88,13 +88,12 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return versioned.read_newest(spark, root, QUARANTINE_READ_SCHEMA, DAY_KEYS, fmt="json")
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, files_per_value: int = 4,
-                      max_records_per_file: int = 5_000_000) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str, max_records_per_file: int = 5_000_000) -> None:
     """Write a new table (``path`` must not exist) partitioned by ``column``
-    (null values get their own partition).  Rows are spread over ``files_per_value`` tasks per value
-    by a hash of the whole row, so one busy value never lands in one task."""
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
-    (df.repartition(F.col(column), spread)
+    (null values get their own partition).  Rows are brought together by value,
+    and Spark splits large values and joins small ones at runtime, so files
+    have an even size."""
+    (df.hint("rebalance", column)
      .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(column).parquet(path))
 

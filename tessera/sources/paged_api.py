@@ -42,8 +42,7 @@ class DayPartition(InputPartition):
 
 class PagedSalesApi(DataSource):
     """Options: ``url``, ``token``, ``sources`` and ``dates`` (comma lists),
-    ``timeout`` seconds per request (default 30) and ``max_pages`` per day
-    (default 100000; a day that goes beyond it fails instead of being cut)."""
+    and ``timeout`` seconds per request (default 30)."""
 
     @classmethod
     def name(cls) -> str:
@@ -87,7 +86,6 @@ class PagedSalesReader(DataSourceReader):
         self.fetch_page = fetch_page
         self.sources = [int(s) for s in options["sources"].split(",") if s.strip()]
         self.dates = [d.strip() for d in options["dates"].split(",") if d.strip()]
-        self.max_pages = int(options.get("max_pages", 100_000))
 
     def partitions(self):
         return [DayPartition(s, d) for s in self.sources for d in self.dates]
@@ -95,9 +93,6 @@ class PagedSalesReader(DataSourceReader):
     def read(self, partition: DayPartition):
         page = 1
         while True:
-            if page > self.max_pages:
-                raise RuntimeError(f"day {partition.sale_date} of source {partition.source_id} "
-                                   f"has more than {self.max_pages} pages")
             status, body = self.fetch_page(self.options, partition.source_id, partition.sale_date, page)
             yield (partition.source_id, partition.sale_date, page, status, body,
                    datetime.now(timezone.utc).replace(tzinfo=None))

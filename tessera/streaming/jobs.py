@@ -38,7 +38,8 @@ def read_new_files(spark: SparkSession, folder: str, schema: str, fmt: str = "pa
     """A stream of the rows of files arriving under ``folder``."""
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        reader = reader.options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv",
+                                mode="FAILFAST", emptyValue="", escape='"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
@@ -122,12 +123,12 @@ def read_daily_product_revenue(spark: SparkSession, output: str) -> DataFrame:
 
 
 def hourly_payment_revenue(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           lateness: str = "1 day", wait: bool = True,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Payment count and revenue per clock hour of payment time (UTC hours;
-    refunds subtract), upserted into a table partitioned by month."""
+    refunds subtract), upserted into a table partitioned by month.  A payment
+    counts however late it arrives: the state, one row per hour, is kept."""
     payments = read_new_files(spark, source, PAYMENT_SCHEMA)
-    agg = (payments.withWatermark("payment_date", lateness)
+    agg = (payments.where("payment_date is not null")
            .groupBy(F.window("payment_date", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("revenue"))
            .select(F.col("w.start").alias("hour_start"), "payments", "revenue",

@@ -63,14 +63,15 @@ def test_heavy_clients_are_exactly_the_heavy_ones(spark, data_dir):
 
 def test_sample_is_stratified_and_repeatable(spark, data_dir):
     root = f"{data_dir}/sf0.1"
-    silver = retail.silver_sales(spark, root)
-    sizes = {r.product_name: r["count"] for r in silver.groupBy("product_name").count().collect()}
-    first = approx.sample_sales_by_product(silver, seed=5)
-    picked = {r.product_name: r["count"] for r in first.groupBy("product_name").count().collect()}
+    sizes = {r.product_name: r["count"] for r in retail.silver_sales(spark, root).groupBy("product_name").count().collect()}
+    first = retail.sample_sales_by_product(spark, root).collect()
+    picked = Counter(r.product_name for r in first)
     for product, n in sizes.items():
         if n >= 100:
             assert picked.get(product, 0) >= 1
         if n >= 100_000:
             assert 0.005 * n <= picked[product] <= 0.015 * n
-    again = approx.sample_sales_by_product(silver, seed=5)
-    assert Counter(map(tuple, first.collect())) == Counter(map(tuple, again.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    again = retail.sample_sales_by_product(spark, root).collect()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert Counter(map(tuple, first)) == Counter(map(tuple, again))

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from tessera.plans.retail import layers, snapshots
+from tessera.catalog import Tables
+from tessera.plans.retail import jobs as retail, layers, reports, snapshots
 
 CUSTOMER_COLS = "client_id bigint, first_name string, last_name string, email string, " \
                 "registration_date date, state string"
@@ -74,14 +75,14 @@ def _dumps(spark, labels):
 
 def test_newest_dump_is_a_date_not_text(spark):
     dumps = _dumps(spark, ["2022-08-9", "2022-08-10", "tmp"])
-    assert layers.latest_dump_label(dumps) == "2022-08-10"
+    assert layers.newest_dump_folders(dumps) == ["customers/2022-08-10/"]
     snap = layers.latest_customer_snapshot(dumps).collect()
     assert [r.Email for r in snap] == ["a2022-08-10@x"]
 
 
 def test_no_dated_dump_is_an_error(spark):
     with pytest.raises(ValueError):
-        layers.latest_dump_label(_dumps(spark, ["tmp", "backup"]))
+        layers.newest_dump_folders(_dumps(spark, ["tmp", "backup"]))
 
 
 def test_silver_customers_dedupe_keeps_real_differences(spark):
@@ -129,3 +130,44 @@ def test_merge_and_history_follow_dump_dates(spark):
     assert len(two) == 1 and str(two[0].valid_to) == "2022-08-10" and not two[0].is_current
     one_current = sorted(r.email for r in history if r.client_id == 1 and r.is_current)
     assert one_current == ["new@x", "zzz@x"]
+
+
+def test_spellings_of_one_day_form_one_dump(spark):
+    snap = layers.latest_customer_snapshot(_dumps(spark, ["2022-08-8", "2022-08-9", "2022-08-09"])).collect()
+    assert sorted(r.Email for r in snap) == ["a2022-08-09@x", "a2022-08-9@x"]
+
+
+def test_newest_dump_is_pushed_into_the_scan(spark, data_dir):
+    snap = layers.latest_customer_snapshot(Tables(spark, f"{data_dir}/sf0.001").customer_dumps)
+    assert "StringStartsWith(src_file" in snap._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_value_that_moves_between_columns_is_a_change(spark):
+    rows = [("1", None, "Lee", "a@x", "2022-08-01", "S", "customers/2022-08-9/p.csv"),
+            ("1", "Lee", None, "a@x", "2022-08-01", "S", "customers/2022-08-10/p.csv")]
+    history = snapshots.customer_change_history(spark.createDataFrame(rows, DUMP_COLS)).collect()
+    assert sorted((r.first_name or "", r.last_name or "", r.is_current) for r in history) == [("", "Lee", False), ("Lee", "", True)]
+
+
+def test_state_mismatches_ignore_outer_spaces(spark):
+    customers = spark.createDataFrame([(1, None, None, "a@x", None, "Ohio "), (2, None, None, "b@x", None, "Ohio"),
+                                       (3, None, None, "c@x", None, " Utah")], CUSTOMER_COLS)
+    profiles = spark.createDataFrame([("Utah", None, "A", "1", e) for e in ("a@x", "b@x", "c@x")], PROFILE_COLS)
+    assert [tuple(r) for r in reports.state_mismatches(customers, profiles).collect()] == [("Ohio", "Utah", 2, 2)]
+
+
+def test_jobs_leave_their_tables_behind(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job, table in ((retail.silver_sales, "silver.sales"), (retail.silver_customers, "silver.customers"),
+                       (retail.silver_user_profiles, "silver.user_profiles"), (retail.gold_profiles_as_coded, "gold.user_profiles"),
+                       (retail.gold_profiles_enriched, "gold.user_profiles_enriched"),
+                       (retail.quarantine_raw_sales, "quarantine.raw_sales"),
+                       (retail.customer_change_history, "silver.customer_history"),
+                       (retail.register_bronze_tables, "bronze.sales")):
+        rows = job(spark, root).count()
+        assert rows > 0 and spark.table(table).count() == rows
+    nulls = spark.table("silver.sales_null_counts").first()
+    sales = spark.table("silver.sales")
+    assert nulls.row_count == sales.count() and nulls.null_price == sales.where("price is null").count() > 0
+    newest = layers.latest_customer_snapshot(Tables(spark, root).customer_dumps).count()
+    assert spark.table("bronze.customers").count() == newest and spark.table("bronze.user_profiles").count() > 0

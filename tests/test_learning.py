@@ -60,3 +60,23 @@ def test_forecast_backtest_is_close_to_history_mean(spark, data_dir):
     base = actual.join(mean, "category_id").select(F.avg(F.abs(F.col("m") - F.col("rentals")))).first()[0]
     zero = actual.select(F.avg("rentals")).first()[0]
     assert mae <= 1.05 * base and mae < zero
+
+
+def test_recommendations_take_any_ids(spark):
+    # Made-up rentals with ids beyond 32 bits.
+    big = 2**40
+    film = spark.createDataFrame([(big + f,) for f in range(6)], "film_id long")
+    inventory = spark.createDataFrame([(f, big + f) for f in range(6)], "inventory_id long, film_id long")
+    rental = spark.createDataFrame([(big + c, (c + k) % 6) for c in range(8) for k in range(3)], "customer_id long, inventory_id long")
+    recs = recommend.recommend_films(rental, inventory, film).collect()
+    assert {r.customer_id for r in recs} == {big + c for c in range(8)} and all(r.film_id >= big for r in recs)
+    assert len(recs) == 8 * 3
+
+
+def test_every_product_is_a_feature(spark):
+    # Made-up sales of 30 products, one for each client.
+    sales = spark.createDataFrame([(i, dt.date(2022, 9, 1), f"product {i}", 1) for i in range(30)],
+                                  "client_id long, purchase_date date, product_name string, price long")
+    features, names = buyer_age.client_features(sales)
+    mixes = [sum(r[n] for n in names if n.startswith("mix_")) for r in features.collect()]
+    assert len(mixes) == 30 and all(m == 1 for m in mixes)

@@ -108,3 +108,12 @@ def test_ingestion_from_the_source_is_repeatable(spark, scratch):
     assert sorted(map(tuple, files.read_staged_avro(spark, targets.staging).collect())) == staged
     assert sorted((r.sale_date, r.page) for r in files.read_landed_pages(spark, targets.landing).collect()) == \
         [("2022-08-01", 1), ("2022-08-01", 2)]
+
+
+def test_an_unreadable_record_leaves_its_page_alone(spark):
+    # Made-up page whose second record repeats a key.
+    good = '{"client": "A", "purchase_date": "2022-08-01", "product": "TV", "price": 5}'
+    body = f'[{good}, {{"client": "B", "client": "C", "price": 1}}, {good}]'
+    pages = spark.createDataFrame([(1, "2022-08-01", 1, 200, body, None)], "source_id long, sale_date string, page int, status int, body string, fetched_at timestamp")
+    typed = {r.pos: (r.reasons == "", r.record) for r in api_pages.typed_records(pages).collect()}
+    assert typed[0][0] and typed[2][0] and not typed[1][0] and '"B"' in typed[1][1]

@@ -54,6 +54,12 @@ def test_hourly_payments_and_open_rentals(spark, scratch):
     jobs.hourly_payment_revenue(spark, f"{scratch}/pay", f"{scratch}/hours", f"{scratch}/ck1")
     hours = {r.hour_start: (r.payments, float(r.revenue)) for r in jobs.read_hourly_payment_revenue(spark, f"{scratch}/hours").collect()}
     assert hours == {dt.datetime(2023, 1, 1, 10): (3, 5.5)}
+    # A payment that arrives after nine later days still counts.
+    for day in (9, 0):
+        spark.createDataFrame([(4 + day, 2, 1, 3, Decimal("1.00"), t0 + dt.timedelta(days=day))], pay).write.mode("append").parquet(f"{scratch}/pay")
+        jobs.hourly_payment_revenue(spark, f"{scratch}/pay", f"{scratch}/hours", f"{scratch}/ck1")
+    hours = {r.hour_start: (r.payments, float(r.revenue)) for r in jobs.read_hourly_payment_revenue(spark, f"{scratch}/hours").collect()}
+    assert hours == {dt.datetime(2023, 1, 1, 10): (4, 6.5), dt.datetime(2023, 1, 10, 10): (1, 1.0)}
 
     rent = "rental_id bigint, rental_date timestamp, inventory_id bigint, customer_id bigint, return_date timestamp, " \
            "staff_id int, last_update timestamp"
