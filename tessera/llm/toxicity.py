@@ -69,7 +69,7 @@ class FactorizationMachine:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> FactorizationMachine:
     """Learn from a bounded sample of the documents that ``labels`` marks as
-    ``toxic`` 0 or 1.  Without labels every text gets the same score."""
+    ``toxic`` 0 or 1.  Without labels no text counts as toxic."""
     sample = labelled_sample(documents, labels, "toxic", sample_documents)
     sample = written(sample.select("label", "text").mapInArrow(_document_terms, "label int, terms array<long>"), "toxicity-sample")
     rows, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -87,7 +87,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_documents: int
 
     draw = np.random.default_rng(3)
     machine = FactorizationMachine(
-        terms, np.array([np.log((toxic + 1) / (rows - toxic + 1))], np.float32), np.zeros(len(terms), np.float32),
+        terms, np.array([np.log((toxic + 0.1) / (rows - toxic + 1))], np.float32), np.zeros(len(terms), np.float32),
         draw.normal(0, 0.05, (len(terms), FACTORS)).astype(np.float32))
 
     def gradients(chosen: np.ndarray) -> list[np.ndarray]:
