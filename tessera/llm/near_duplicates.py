@@ -7,10 +7,12 @@ join documents into groups.
 Groups of copies can hold a large part of the corpus, so pairs are not listed
 within a band.  Only a band of a few sets compares all of them.  In a larger one
 every set is compared with one pivot, the set with the most company over all
-its bands, which for a family of edited copies is their common origin.  A set
-that misses the family's pivot can still be like another copy.  The two then
-share shingles that the pivot lacks, so these shingles serve as keys for a
-second search of the same kind.
+its bands, which for a family of edited copies is their common origin.
+
+A stray, a set unlike its pivot, can still be like another set of the band.  The
+two then differ from the pivot in the same shingles: some that it lacks or some
+that only it has.  So strays look for company by these differences, the rarest
+first, and no further than a similar set could lack them all.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import WHITE_SPACE, find_words, lower_ascii, mix, shingles, text_bytes, text_groups
@@ -30,9 +32,6 @@ from tessera.operators.components import connected_components
 BINS = 144
 # A band with at most so many sets compares all of them.
 FEW = 8
-# A set unlike its family's pivot is compared with all that share one of its
-# own shingles, if there are at most so many.
-STRAY_COMPANY = 64
 
 
 def band_rows(percent: int, bins: int = BINS) -> int:
@@ -86,50 +85,56 @@ def _full_sets(size: int):
 
 
 def _candidates(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a < b`` to compare among sets that share a key, and for each set
-    of a large key its weightiest pivot (``content, pivot``)."""
+    """Pairs ``a < b`` of sets that share a key with few others, and each other
+    set with the pivots of its keys (``content, pivot``)."""
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = written(keys.join(sizes, "key"), "shared-keys")
     few, many = shared.where(F.col("n") <= FEW), shared.where(F.col("n") > FEW)
-    all_pairs = (few.select("key", F.col("content").alias("a"))
-                 .join(few.select("key", F.col("content").alias("b")), "key").where("a < b").select("a", "b"))
+    pairs = (few.select("key", F.col("content").alias("a"))
+             .join(few.select("key", F.col("content").alias("b")), "key").where("a < b").select("a", "b").distinct())
     weights = shared.groupBy("content").agg(F.sum("n").alias("weight"))
-    weighed = many.join(weights, "content")
-    pivots = weighed.groupBy("key").agg(F.max(F.struct("weight", "content")).alias("top"))
-    spokes = (many.join(pivots, "key").where("content != top.content")
-              .groupBy("content", F.col("top.content").alias("pivot")).agg(F.max("top.weight").alias("weight")))
-    spokes = written(spokes, "spokes")
-    pairs = (all_pairs.unionByName(spokes.select(F.least("content", "pivot").alias("a"),
-                                                 F.greatest("content", "pivot").alias("b"))).distinct())
-    nearest = spokes.groupBy("content").agg(F.max(F.struct("weight", "pivot")).alias("top"))
-    return pairs, nearest.select("content", F.col("top.pivot").alias("pivot"))
-
-
-def _stray_candidates(added: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of a stray, a set unlike its family's pivot, and a set that
-    shares a key with it.  Where many share the key, the one with the fewest
-    keys, which is the closest to the pivot, stands for them."""
-    sizes = (added.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("stray").alias("strays"),
-                                      F.min(F.struct("n_keys", "content")).alias("least"))
-             .where("n > 1 and strays").select("key", "n", F.col("least.content").alias("other")))
-    strays = added.where("stray").select("content", "key").join(sizes, "key")
-    members = added.join(sizes.where(F.col("n") <= STRAY_COMPANY), "key").select("key", F.col("content").alias("other"))
-    met = (strays.where(F.col("n") > STRAY_COMPANY).select("content", "other")
-           .union(strays.where(F.col("n") <= STRAY_COMPANY).drop("other").join(members, "key").select("content", "other")))
-    return (met.where("content != other")
+    pivots = (many.join(weights, "content").groupBy("key")
+              .agg(F.max(F.struct("weight", "content")).alias("top")).select("key", F.col("top.content").alias("pivot")))
+    return pairs, many.join(pivots, "key").where("content != pivot").select("content", "pivot").distinct()
+
+
+def _differences(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles (``keys``) that only one of set and pivot has, and whether
+    they are too many for a link (``stray``)."""
+    pivots = sets.select(F.col("content").alias("pivot"), F.col("shingles").alias("pivot_set"))
+    both = (F.size("shingles") + F.size("pivot_set")).cast("long")
+    return (spokes.join(sets, "content").join(pivots, "pivot")
+            .select("content", "pivot", F.size("shingles").cast("long").alias("size"), both.alias("both"),
+                    F.concat(F.array_except("shingles", "pivot_set"), F.array_except("pivot_set", "shingles")).alias("keys"))
+            .withColumn("n_keys", F.size("keys").cast("long"))
+            .withColumn("stray", F.col("n_keys") * (100 + percent) > F.col("both") * (100 - percent)))
+
+
+def _stray_pairs(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of a stray and another set of the same pivot that may be similar.
+
+    Similar sets differ in at most ``slack`` shingles.  So a stray shares all but
+    ``slack`` of its keys with a similar set, which in turn shares more than
+    ``percent / (100 + percent)`` of its own.  With keys in one order, two sets
+    that share so many also share one among the first of each."""
+    families = differences.where("stray").select("pivot").distinct()
+    entries = (differences.join(families, "pivot", "left_semi")
+               .select("pivot", "content", "stray", "n_keys", F.expr(f"size * {100 - percent} div {percent}").alias("slack"),
+                       F.explode("keys").alias("key")))
+    entries = written(entries, "differing-shingles")
+    counts = entries.groupBy("pivot", "key").agg(F.count(F.lit(1)).alias("n"))
+    rarest = Window.partitionBy("pivot", "content").orderBy("n", "key")
+    ranked = (entries.join(counts, ["pivot", "key"]).withColumn("rank", F.row_number().over(rarest))
+              .where("n > 1").drop("n"))
+    ranked = written(ranked, "rarest-shingles")
+    strays = ranked.where("stray and rank <= slack + 1").select("pivot", "key", "content", "n_keys", "slack")
+    others = (ranked.where(f"rank <= n_keys - n_keys * {percent} div {100 + percent}")
+              .select("pivot", "key", F.col("content").alias("other"), F.col("n_keys").alias("other_keys")))
+    return (strays.join(others, ["pivot", "key"])
+            .where("content != other and abs(n_keys - other_keys) <= slack")
             .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct())
 
 
-def _hubs(nearest: DataFrame) -> DataFrame:
-    """Follow pivots to pivots of more company, so that a whole family gets one.
-    Each round doubles the steps that have been followed."""
-    for _ in range(3):
-        further = nearest.select(F.col("content").alias("pivot"), F.col("pivot").alias("beyond"))
-        nearest = (nearest.join(further, "pivot", "left")
-                   .select("content", F.coalesce("beyond", "pivot").alias("pivot")))
-    return nearest
-
-
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     def side(name: str) -> DataFrame:
@@ -157,24 +162,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     contents = (found.where("content is not null").groupBy("content")
                 .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
     contents = written(contents, "contents")
-    pairs, pivots = _candidates(contents.select("content", F.explode("bands").alias("key")))
-    pairs = written(pairs, "banded-pairs")
-    compared = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+    pairs, spokes = _candidates(contents.select("content", F.explode("bands").alias("key")))
+    pairs, spokes = written(pairs, "pairs"), written(spokes, "spokes")
+    compared = (pairs.select(F.col("a").alias("content")).union(pairs.select("b"))
+                .union(spokes.select("content")).union(spokes.select("pivot")).distinct())
     wanted = contents.join(compared, "content").select("first_id")
     sets = written(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
                    .mapInArrow(_full_sets(shingle_words), "content binary, shingles array<long>")
                    .dropDuplicates(["content"]), "shingle-sets")
-    hubs = written(_hubs(written(pivots, "pivots")), "hubs")
-    pairs = written(pairs.union(hubs.select(F.least("content", "pivot"), F.greatest("content", "pivot"))).distinct(), "pairs")
-    links = written(_links(pairs, sets, percent), "links")
-
-    found_hub = links.select("a", "b").union(links.select("b", "a")).toDF("content", "pivot").withColumn("linked", F.lit(True))
-    pivot_sets = sets.select(F.col("content").alias("pivot"), F.col("shingles").alias("pivot_set"))
-    added = (hubs.join(found_hub, ["content", "pivot"], "left").join(sets, "content").join(pivot_sets, "pivot")
-             .select("content", F.col("linked").isNull().alias("stray"), F.array_except("shingles", "pivot_set").alias("keys"))
-             .select("content", "stray", F.size("keys").alias("n_keys"), F.explode("keys").alias("key")))
-    second = _stray_candidates(written(added, "added-shingles")).join(pairs, ["a", "b"], "left_anti")
-    links = written(links.union(_links(second, sets, percent)), "all-links")
+    differences = written(_differences(spokes, sets, percent), "differences")
+    pairs = pairs.union(_stray_pairs(differences, percent)).distinct()
+    links = written(_links(pairs, sets, percent).union(differences.where("not stray").select("content", "pivot")), "links")
 
     edges = links.select(F.col("a").alias("node"), F.col("b").alias("key")).union(links.select("b", "b"))
     grouped = connected_components(edges.select("node"), edges).withColumnRenamed("node", "content")

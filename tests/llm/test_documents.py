@@ -19,6 +19,8 @@ def shingle_set(text, size):
 def test_groups_equal_those_of_all_pairs(spark, odd, nothing, odd_rows):
     draw, family = random.Random(8), words(5, 150)
     copies = [[f"new{draw.randrange(40)}" if draw.random() < 0.015 else w for w in family] for _ in range(60)]
+    # Cut at different places, texts are like their neighbours only and share no new shingle.
+    copies += [words(6, 180)[:length] for length in range(80, 180, 2)]
     made = odd_rows + rows(*((100 + i, " ".join(copy)) for i, copy in enumerate(copies)))
     named = [(row[0], shingle_set(row[1], 3)) for row in made if row[0] is not None]
     group = {doc_id: doc_id for doc_id, _ in named}
