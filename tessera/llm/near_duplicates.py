@@ -12,7 +12,8 @@ its bands, which for a family of edited copies is their common origin.
 A stray, a set unlike its pivot, can still be like another set of the band.  The
 two then differ from the pivot in the same shingles: some that it lacks or some
 that only it has.  So strays look for company by these differences, the rarest
-first, and no further than a similar set could lack them all.
+first, and no further than a similar set could lack them all.  Sets that are in
+one group by then need no further link between them.
 """
 
 from __future__ import annotations
@@ -110,28 +111,42 @@ def _differences(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("stray", F.col("n_keys") * (100 + percent) > F.col("both") * (100 - percent)))
 
 
-def _stray_pairs(differences: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of a stray and another set of the same pivot that may be similar.
+def _groups(edges: DataFrame) -> DataFrame:
+    """``content`` and ``component`` of all sets that edges ``a, b`` join."""
+    edges = edges.select(F.col("a").alias("node"), F.col("b").alias("key")).union(edges.select("b", "b"))
+    return connected_components(edges.select("node"), edges).withColumnRenamed("node", "content")
+
+
+def _stray_pairs(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of a stray and another set of the same pivot that may be
+    similar and are not in one group yet.
 
     Similar sets differ in at most ``slack`` shingles.  So a stray shares all but
     ``slack`` of its keys with a similar set, which in turn shares more than
     ``percent / (100 + percent)`` of its own.  With keys in one order, two sets
-    that share so many also share one among the first of each."""
+    that share so many also share one among the first of each.  From their first
+    common key on, both must have enough keys left."""
     families = differences.where("stray").select("pivot").distinct()
     entries = (differences.join(families, "pivot", "left_semi")
-               .select("pivot", "content", "stray", "n_keys", F.expr(f"size * {100 - percent} div {percent}").alias("slack"),
-                       F.explode("keys").alias("key")))
+               .join(groups, "content", "left")
+               .select("pivot", "content", F.coalesce("component", "content").alias("component"), "stray", "n_keys",
+                       "size", F.expr(f"size * {100 - percent} div {percent}").alias("slack"), F.explode("keys").alias("key")))
     entries = written(entries, "differing-shingles")
-    counts = entries.groupBy("pivot", "key").agg(F.count(F.lit(1)).alias("n"))
+    counts = (entries.groupBy("pivot", "key")
+              .agg(F.count(F.lit(1)).alias("n"), (F.min("component") < F.max("component")).alias("apart")))
     rarest = Window.partitionBy("pivot", "content").orderBy("n", "key")
     ranked = (entries.join(counts, ["pivot", "key"]).withColumn("rank", F.row_number().over(rarest))
-              .where("n > 1").drop("n"))
+              .where("apart").drop("n", "apart"))
     ranked = written(ranked, "rarest-shingles")
-    strays = ranked.where("stray and rank <= slack + 1").select("pivot", "key", "content", "n_keys", "slack")
+    strays = ranked.where("stray and rank <= slack + 1").select("pivot", "key", "content", "component", "n_keys", "size", "rank")
     others = (ranked.where(f"rank <= n_keys - n_keys * {percent} div {100 + percent}")
-              .select("pivot", "key", F.col("content").alias("other"), F.col("n_keys").alias("other_keys")))
+              .select("pivot", "key", F.col("content").alias("other"), F.col("component").alias("other_component"),
+                      F.col("n_keys").alias("other_keys"), F.col("size").alias("other_size"),
+                      F.col("rank").alias("other_rank")))
+    enough = f"""2 * {100 + percent} * (1 + least(n_keys - rank, other_keys - other_rank))
+                 >= {100 + percent} * (n_keys + other_keys) - {100 - percent} * (size + other_size)"""
     return (strays.join(others, ["pivot", "key"])
-            .where("content != other and abs(n_keys - other_keys) <= slack")
+            .where(f"component != other_component and {enough}")
             .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct())
 
 
@@ -171,11 +186,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                    .mapInArrow(_full_sets(shingle_words), "content binary, shingles array<long>")
                    .dropDuplicates(["content"]), "shingle-sets")
     differences = written(_differences(spokes, sets, percent), "differences")
-    pairs = pairs.union(_stray_pairs(differences, percent)).distinct()
-    links = written(_links(pairs, sets, percent).union(differences.where("not stray").select("content", "pivot")), "links")
-
-    edges = links.select(F.col("a").alias("node"), F.col("b").alias("key")).union(links.select("b", "b"))
-    grouped = connected_components(edges.select("node"), edges).withColumnRenamed("node", "content")
+    links = _links(pairs, sets, percent).union(differences.where("not stray").select("content", "pivot"))
+    grouped = _groups(written(links, "links"))
+    further = written(_links(_stray_pairs(differences, grouped, percent), sets, percent), "further-links")
+    grouped = _groups(grouped.toDF("a", "b").union(further))
     firsts = (grouped.join(contents.select("content", "first_id"), "content")
               .groupBy("component").agg(F.min("first_id").alias("least_id")))
     grouped = grouped.join(firsts, "component").select("content", "least_id")
