@@ -220,29 +220,22 @@ def top_costar_pairs(film_actor: DataFrame, actor: DataFrame, k: int = 10,
                      seed_actors: int = 500) -> DataFrame:
     """The k actor pairs sharing the most films (ties by actor ids), exactly.
 
-    A pair's count is at most the film count of each of its actors.  Pairs
-    are first counted among the ``seed_actors`` actors with the most films;
-    if k pairs are found, the k-th count ``t`` means only actors with at
-    least ``t`` films can be in the answer.  When all of them were in the
-    seed, the seed's answer is exact; otherwise the count is redone over
-    exactly those actors.  Pairs are never formed for actors who cannot
-    reach the top k, so a film with a huge cast of rarely seen actors costs
-    nothing quadratic.
+    A pair's count is at most the film count of each of its actors.  So pairs
+    are counted among the ``seed_actors`` actors with the most films, and the
+    answer is exact once every actor left out has fewer films than the k-th
+    pair shares.  Until then the number of actors is doubled.
     """
-    cast = film_actor.select("actor_id", "film_id").distinct().persist()
+    cast = film_actor.select("actor_id", "film_id").distinct()
     degree = cast.groupBy("actor_id").agg(_count().alias("films"))
-    seed = degree.orderBy(F.desc("films"), F.asc("actor_id")).limit(seed_actors)
-    seed_cast = cast.join(F.broadcast(seed.select("actor_id")), "actor_id")
-    top = _top_pairs(seed_cast, k).persist()
-    found = top.collect()
-    if len(found) == k:
-        threshold = min(r.films for r in found)
-        needed = degree.where(F.col("films") >= threshold).select("actor_id")
-        missing = needed.join(seed.select("actor_id"), "actor_id", "left_anti").limit(1).count()
-        if missing:
-            top = _top_pairs(cast.join(needed, "actor_id", "left_semi"), k)
-    else:
-        top = _top_pairs(cast, k)
+    while True:
+        busiest = degree.orderBy(F.desc("films"), F.asc("actor_id")).limit(seed_actors)
+        top = _top_pairs(cast.join(busiest, "actor_id", "left_semi"), k)
+        found = top.collect()
+        left_out = degree.join(busiest, "actor_id", "left_anti").agg(F.max("films")).first()[0]
+        if left_out is None or (len(found) == k and left_out < found[-1].films):
+            break
+        seed_actors *= 2
+    top = cast.sparkSession.createDataFrame(found, top.schema)
     names = actor.select("actor_id", _actor_name())
     na = names.select(F.col("actor_id").alias("actor_a"), F.col("actor").alias("name_a"))
     nb = names.select(F.col("actor_id").alias("actor_b"), F.col("actor").alias("name_b"))

@@ -2,10 +2,10 @@
 
 Responses stream in (in fetch order).  Each micro-batch
 
-1. appends its responses to a response log (a replayed micro-batch adds
-   the same responses again, and repeated responses count once);
-2. recomputes only the (source, day) pairs it touched, from every logged
-   response of those days, with the same extraction and staging rules as
+1. appends its responses to a response log with a folder per day (a replayed
+   micro-batch adds the same responses again, and repeated responses count once);
+2. recomputes only the (source, day) pairs it touched, from the log's
+   folders of those days, with the same extraction and staging rules as
    the batch jobs;
 3. writes the landed pages, staged and quarantined records of those days
    as a new version of each touched day — a day that now fails, or lands
@@ -39,10 +39,11 @@ def _stage_batch(batch: DataFrame, root: str) -> None:
     try:
         if batch.limit(1).count() == 0:
             return
-        batch.write.mode("append").parquet(f"{root}/log")
+        batch.hint("rebalance", "sale_date").write.mode("append").partitionBy("sale_date").parquet(f"{root}/log")
+        dates = [row.sale_date for row in batch.select("sale_date").distinct().collect()]
         days = broadcast_if_small(batch.select(*api_pages.DAY).distinct(), MAX_DAYS_PER_BATCH)
         responses = (spark.read.schema(RESPONSE_SCHEMA).parquet(f"{root}/log")
-                     .join(days, api_pages.DAY, "left_semi"))
+                     .where(F.col("sale_date").isin(dates)).join(days, api_pages.DAY, "left_semi"))
         outcomes = api_pages.day_outcomes(responses).persist()
         pages = api_pages.landed_pages(responses, outcomes).persist()
         version = files.new_run_id()
