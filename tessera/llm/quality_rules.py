@@ -1,7 +1,7 @@
 """Document rules and the verdict on their hosts.
 
-A document fails when it is very short or mostly repeats itself.  A host whose
-documents fail too often is rejected as a whole.  Small hosts have noisy
+A document fails when it is very short, mostly repeats itself or is garbled by
+symbols.  A host whose documents fail too often is rejected as a whole.  Small hosts have noisy
 failure rates, so each rate is drawn towards the usual one: the rates of all
 hosts fit a beta distribution, which serves as prior for every single host.
 
@@ -18,6 +18,8 @@ from tessera.llm.storage import written
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+# Prose has hardly any of the counted symbols; garbled text has one in ten characters or more.
+MOST_SYMBOL_PERCENT = 5
 # A host is rejected once its shrunk failure rate exceeds this.
 MOST_HOST_FAILURES = 0.8
 
@@ -32,7 +34,8 @@ def _removed(text: Column, characters: str) -> Column:
 
 
 def document_measures(documents: DataFrame) -> DataFrame:
-    """Rule measures of each text, and whether it fails.
+    """Rule measures of each text, and whether it fails: ``base_failed`` by length
+    or repetition, ``garbled`` by the share of symbols in its words.
 
     A window is eight words in a row.  ``n_repeat_words`` counts the words inside
     windows that occur twice or more in the text, the first time included.
@@ -71,17 +74,19 @@ def document_measures(documents: DataFrame) -> DataFrame:
         end"""))
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    return measured.drop("windows").withColumn("base_failed", failed)
+    garbled = 100 * F.col("n_symbols") > MOST_SYMBOL_PERCENT * F.col("word_chars")
+    return measured.drop("windows").withColumn("base_failed", failed).withColumn("garbled", garbled)
 
 
 def host_verdicts(measures: DataFrame) -> DataFrame:
-    """``host``, its shrunk failure rate and ``host_rejected``.
+    """``host``, its shrunk failure rate and ``host_rejected``.  Every failure counts,
+    whichever rule found it.
 
     The prior's mean is the hosts' mean rate.  Its strength follows from how much
     the rates spread beyond what chance gives for hosts of their sizes: without
     such spread all hosts are taken to be alike and the prior rules."""
     hosts = (measures.where("host is not null").groupBy("host")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failures")))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("base_failed") | F.col("garbled")).cast("long")).alias("failures")))
     rate = F.col("failures") / F.col("n")
     moments = hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("spread"),
                         F.avg(1 / F.col("n")).alias("inverse"))
@@ -94,7 +99,8 @@ def host_verdicts(measures: DataFrame) -> DataFrame:
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
-    """Measures of every document, ``base_failed`` and ``kept``.
+    """Measures of every document, ``base_failed`` and ``kept``.  A document is kept
+    if it passes all rules, that on symbols included, and its host is not rejected.
 
     ``documents`` needs ``doc_id``, ``text`` and ``source``, the host.  One row
     per input row.  A null or empty text has no words and fails.  A document
@@ -103,7 +109,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     measures = written(document_measures(documents), "rule-measures")
     return (measures.join(host_verdicts(measures), "host", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"),
+                    (~F.col("base_failed") & ~F.col("garbled") & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"),
                     "host_failure_rate"))
 
 

@@ -58,6 +58,19 @@ def test_a_host_that_fails_throughout_is_rejected(spark):
     assert kept == {1000 + i for i in range(200)}
 
 
+def test_texts_garbled_by_symbols_fail(spark):
+    # Made-up garbled texts: a symbol after every word.  One host has little else.
+    clean = " ".join(words(4, 60))
+    garbled = " | ".join(words(4, 60))
+    made = rows((1, clean + " costs $5 & more", None, "a"), (2, garbled, None, "a"), (3, garbled, None, None), (4, clean, None, "a"),
+                *((100 + i, garbled if i else clean, None, "garbled") for i in range(200)),
+                *((1000 + i, clean, None, f"good{i % 9}") for i in range(90)))
+    found = {r.doc_id: r for r in judge_documents(spark.createDataFrame(made, DOCUMENT)).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {doc_id for doc_id, r in found.items() if r.kept} == {1, 4, *range(1000, 1090)}
+    assert found[100].host_failure_rate > 0.8
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark, odd, nothing):
     documents = spark.range(20_000).selectExpr("id as doc_id", "string(id) as text", "'x' as shard")
     found = assign_shards(documents, [1, 1, 2], [1, 1, 2, 1]).toPandas()
