@@ -123,6 +123,13 @@ class Members:
         got, self.ready = self.ready[:most], self.ready[most:]
         return got
 
+    def read_fully(self, count: int) -> bytes:
+        """The next ``count`` bytes, fewer only at the member's end."""
+        got = self.read(count)
+        while len(got) < count and (more := self.read(count - len(got))):
+            got += more
+        return got
+
     def header(self) -> tuple[dict[str, str], int]:
         """Header lines up to the empty line, by lower-case name, and their bytes."""
         lines = b""
@@ -156,7 +163,7 @@ def read_records(file: BinaryIO) -> Iterator[dict]:
             payload.append(got)
             left -= len(got)
         named = header["warc-payload-digest"].removeprefix("sha1:")
-        if left or members.read(4) != b"\r\n\r\n" or (kind == "response" and digest.hexdigest() != named):
+        if left or members.read_fully(4) != b"\r\n\r\n" or (kind == "response" and digest.hexdigest() != named):
             raise ValueError(f"{header['warc-record-id']} doesn't match its header")
         yield {"page_id": _page(header["warc-record-id"]), "url": header["warc-target-uri"], "record_type": kind,
                "payload_bytes": int(http["content-length"]), "payload_digest": named,

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import random
 
 import pytest
 
@@ -26,6 +27,20 @@ def test_round_trip(spark):
     assert archive_pages(frame.limit(0)).count() == 0
 
 
+class Trickle(io.BytesIO):
+    """A file that returns one byte at a time."""
+
+    def read(self, size=-1):
+        return super().read(1)
+
+
+def test_records_arrive_in_small_pieces():
+    # Payloads longer than the packer's window, so that a record's end is packed byte by byte.
+    payloads = [random.Random(i).randbytes(40_000 + i) for i in range(4)]
+    archive = b"".join(record(i, "http://a", payload, None) for i, payload in enumerate(payloads))
+    assert [r["payload"] for r in read_records(Trickle(archive))] == payloads
+
+
 def test_damage_is_noticed():
     # Made-up damage: a record whose header names another digest, and one that is cut short.
     good = record(1, "http://a", b"payload" * 1000, None)
