@@ -92,11 +92,27 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
 
 
+def _quota(counts: list[int], most: int) -> float:
+    """How many documents each language may give, so that all together give
+    ``most``.  What rare languages leave over goes to the others."""
+    for place, count in enumerate(sorted(counts)):
+        share = most / (len(counts) - place)
+        if count > share:
+            return share
+        most -= count
+    return max(counts, default=0)
+
+
 def fit_languages(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageFilter:
-    """Learn the filter from documents that have a ``text`` and a ``lang``."""
+    """Learn the filter from documents that have a ``text`` and a ``lang``.  The
+    sample is drawn by language, so rare languages keep all their documents."""
     known = documents.where("text is not null and lang is not null")
-    share = min(1.0, sample_documents / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    quota = _quota(list(sizes.values()), sample_documents)
+    rates = documents.sparkSession.createDataFrame(
+        [(lang, int(min(1.0, quota / count) * 1_000_000)) for lang, count in sizes.items()], "lang string, rate long")
+    drawn = (known.join(F.broadcast(rates), "lang")
+             .where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < F.col("rate")))
     counts = (_padded(drawn, "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     typical = (counts.selectExpr("lang", "gram", "n", "sum(n) over (partition by lang) as total")

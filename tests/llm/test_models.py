@@ -33,6 +33,17 @@ def test_languages(spark, odd, nothing):
     assert {r.lang_pred for r in identify_languages(odd, fit_languages(nothing)).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    draw = random.Random(2)
+    def text(syllables):
+        return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(60))
+    made = rows(*((i, text(["ba", "ko", "mi", "tu"]), "common") for i in range(2000)),
+                *((5000 + i, text(["sch", "en", "gro", "ft"]), "rare") for i in range(6)))
+    documents = spark.createDataFrame(made, DOCUMENT)
+    found = identify_languages(documents, fit_languages(documents, 40)).collect()
+    assert all(r.lang_pred == ("rare" if r.doc_id >= 5000 else "common") for r in found)
+
+
 def test_toxicity_needs_the_pair_of_terms(spark, odd, nothing):
     # Made-up rule: either word alone is harmless, both together are toxic.
     made, labels, truth = [], [], {}
