@@ -3,7 +3,8 @@
 Every record is a gzip member of its own.  Archives are read from front to end:
 bytes are decompressed as they arrive, the record's header tells how long its
 block is, and the payload's digest is verified.  No file and no archive is held
-in memory, and a member's end is found by decompressing it.
+in memory, and a member's end is found by decompressing it.  Archives of web
+crawlers are read as well, with their records of other types.
 
 Archives are opened through Arrow's file systems, so they may lie wherever the
 cluster shares files.
@@ -11,6 +12,7 @@ cluster shares files.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -125,13 +127,14 @@ class Members:
 
     def read_fully(self, count: int) -> bytes:
         """The next ``count`` bytes, fewer only at the member's end."""
-        got = self.read(count)
-        while len(got) < count and (more := self.read(count - len(got))):
-            got += more
-        return got
-
-    def header(self) -> tuple[dict[str, str], int]:
-        """Header lines up to the empty line, by lower-case name, and their bytes."""
+        parts = []
+        while count > 0 and (got := self.read(count)):
+            parts.append(got)
+            count -= len(got)
+        return b"".join(parts)
+
+    def header(self) -> dict[str, str]:
+        """Header lines up to the empty line, by lower-case name."""
         lines = b""
         while b"\r\n\r\n" not in lines:
             if not (got := self.read(_READ)):
@@ -139,36 +142,54 @@ class Members:
             lines += got
         lines, _, rest = lines.partition(b"\r\n\r\n")
         self.ready = rest + self.ready
-        pairs = (line.partition(":") for line in lines.decode("utf-8").split("\r\n")[1:])
-        return {name.strip().lower(): value.strip() for name, _, value in pairs}, len(lines) + 4
+        return _fields(lines)
+
+
+def _fields(lines: bytes) -> dict[str, str]:
+    pairs = (line.partition(":") for line in re.split(r"\r?\n", lines.decode("utf-8", "replace"))[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _digest(named: str) -> tuple[str, str]:
+    """Algorithm and hexadecimal digits of a digest, which crawlers write in base32."""
+    algorithm, _, digits = named.partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if len(digits) != 2 * hashlib.new(algorithm).digest_size:
+        digits = base64.b32decode(digits.upper() + "=" * (-len(digits) % 8)).hex()
+    return algorithm, digits.lower()
 
 
 def read_records(file: BinaryIO) -> Iterator[dict]:
-    """Records of one archive.
+    """Records of one archive, whatever their type.
 
     The header's length frames a record's block, which must be followed by the
-    record's end.  A response's payload must have the digest that the header
-    names.  A revisit has no payload of its own, only the length and digest of the
-    one that it refers to."""
+    record's end.  The payload is what follows the HTTP header in an HTTP message
+    and the whole block in any other record.  It must have the digest that the
+    record's header names; without one its SHA-1 digest is returned.  A revisit has
+    no payload of its own, only the length and digest of the one that it refers to,
+    each null if not named."""
     members = Members(file)
     while members.next_member():
-        header, _ = members.header()
-        http, used = members.header()
-        left, kind = int(header["content-length"]) - used, header["warc-type"]
-        digest, payload = hashlib.sha1(), []
-        while left > 0:
-            if not (got := members.read(left)):
-                raise ValueError(f"{header['warc-record-id']} ends inside its block")
-            digest.update(got)
-            payload.append(got)
-            left -= len(got)
-        named = header["warc-payload-digest"].removeprefix("sha1:")
-        if left or members.read_fully(4) != b"\r\n\r\n" or (kind == "response" and digest.hexdigest() != named):
-            raise ValueError(f"{header['warc-record-id']} doesn't match its header")
-        yield {"page_id": _page(header["warc-record-id"]), "url": header["warc-target-uri"], "record_type": kind,
-               "payload_bytes": int(http["content-length"]), "payload_digest": named,
-               "refers_to": _page(header.get("warc-refers-to", "")),
-               "payload": b"".join(payload) if kind == "response" else None}
+        header = members.header()
+        name, kind, length = header["warc-record-id"], header["warc-type"], int(header["content-length"])
+        http, payload = {}, members.read_fully(length)
+        if len(payload) < length:
+            raise ValueError(f"{name} ends inside its block")
+        if header.get("content-type", "").lower().startswith("application/http"):
+            lines, *rest = re.split(rb"\r?\n\r?\n", payload, maxsplit=1)
+            http, payload = _fields(lines), b"".join(rest)
+        named = header.get("warc-payload-digest")
+        algorithm, digest = _digest(named) if named else ("sha1", None)
+        size = len(payload)
+        if kind == "revisit":
+            payload, size = None, int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+        else:
+            found = hashlib.new(algorithm, payload).hexdigest()
+            digest = digest or found
+        if members.read_fully(4) != b"\r\n\r\n" or (payload is not None and digest != found):
+            raise ValueError(f"{name} doesn't match its header")
+        yield {"page_id": _page(name), "url": header.get("warc-target-uri"), "record_type": kind, "payload_bytes": size,
+               "payload_digest": digest, "refers_to": _page(header.get("warc-refers-to", "")), "payload": payload}
 
 
 def _page(name: str) -> int | None:
