@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
-from tessera.llm import decontamination, language_id, near_duplicates, packing, quality_classifier
-from tessera.llm import quality_rules, sharding, token_counts, toxicity, web_archives
+from tessera.llm import decontamination, fill_in_middle, fingerprints, language_id, near_duplicates, packing
+from tessera.llm import quality_classifier, quality_rules, sharding, source_divergence, token_counts, toxicity, web_archives
 from tessera.llm.storage import written
 
 SEQUENCE_TOKENS = 1024
@@ -95,3 +95,23 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page's record as read back from the archives that the job writes."""
     return (web_archives.archive_pages(Tables(spark, root).pages)
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints, as hexadecimal digits, differ in at most three bits."""
+    groups = fingerprints.fingerprint_groups(Tables(spark, root).documents)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ, and by which terms."""
+    return source_divergence.source_divergence(Tables(spark, root).documents)
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Form, lengths and checksums of every document's text for fill-in-the-middle
+    training, and the checksum of the text restored from it."""
+    texts = fill_in_middle.fill_in_middle(Tables(spark, root).documents)
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))

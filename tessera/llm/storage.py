@@ -17,6 +17,19 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def joined_names(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``names`` holds for each ``key``.
+
+    ``names`` has one row per key and in ``n`` how many rows carry it.  A key may
+    hold a large part of all rows, so those with at least one row in 10,000, at
+    most 10,000 keys, are broadcast and only the others are shuffled."""
+    names = written(names, "names")
+    total = names.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(names.where(F.col("n") * 10_000 >= total).drop("n"))
+    others = rows.join(frequent.select(key), key, "left_anti").join(names.drop("n"), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
 def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 in the column ``name``.
 
