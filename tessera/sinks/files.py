@@ -2,7 +2,7 @@
 
 Nothing here deletes or overwrites files: days are replaced by writing new
 versions (:mod:`tessera.sinks.versioned`), and tables by writing a new
-version folder and pointing the table name at it once the write succeeded.
+version folder and turning the table name to it once the write succeeded.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.config import run_folder
 from tessera.sinks import versioned
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -34,6 +35,19 @@ QUARANTINE_READ_SCHEMA = ("page int, pos int, record string, reasons string, "
                           "source_id bigint, sale_date string")
 
 
+# Avro schema of sales staged from a folder of files.
+FOLDER_SALES_AVRO_SCHEMA = """{
+  "type": "record", "name": "StagedFolderSale", "namespace": "tessera.staging",
+  "fields": [
+    {"name": "client", "type": "string"},
+    {"name": "purchase_date", "type": {"type": "int", "logicalType": "date"}},
+    {"name": "product", "type": "string"},
+    {"name": "price", "type": "int"}
+  ]
+}"""
+FOLDER_SALES_READ_SCHEMA = "client string, purchase_date date, product string, price int"
+FOLDER_QUARANTINE_READ_SCHEMA = "src_file string, pos int, record string, reasons string"
+
 DAY_KEYS = ["source_id", "sale_date"]
 LANDED_READ_SCHEMA = "value string, source_id bigint, sale_date string, page int"
 
@@ -43,6 +57,14 @@ def new_run_id() -> str:
     return versioned.new_version()
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, stored in the shared checkpoint folder and read back:
+    computed once, whatever is done with them, even if executors are lost."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_landed_pages(pages: DataFrame, root: str, run_id: str, days: DataFrame | None = None) -> None:
     """Land each page body unchanged as its own file under
     ``data/version=<run>/source_id=/sale_date=/page=``.  ``days`` lists the
@@ -88,6 +110,24 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return versioned.read_newest(spark, root, QUARANTINE_READ_SCHEMA, DAY_KEYS, fmt="json")
 
 
+def write_staged_folder(staged: DataFrame, root: str) -> None:
+    """Sales of a folder of files as Avro, in place of those staged before."""
+    versioned.write_version(staged.select("client", "purchase_date", "product", "price"), root, [],
+                            fmt=AVRO_FORMAT, avroSchema=FOLDER_SALES_AVRO_SCHEMA)
+
+
+def read_staged_folder(spark: SparkSession, root: str) -> DataFrame:
+    return versioned.read_newest(spark, root, FOLDER_SALES_READ_SCHEMA, [], fmt=AVRO_FORMAT)
+
+
+def write_folder_quarantine(bad: DataFrame, root: str) -> None:
+    versioned.write_version(bad, root, [], fmt="json")
+
+
+def read_folder_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return versioned.read_newest(spark, root, FOLDER_QUARANTINE_READ_SCHEMA, [], fmt="json")
+
+
 def write_partitioned(df: DataFrame, path: str, column: str, max_records_per_file: int = 5_000_000) -> None:
     """Write a new table (``path`` must not exist) partitioned by ``column``
     (null values get their own partition).  Rows are brought together by value,
@@ -102,24 +142,22 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str,
                   partition_by: str | None = None) -> DataFrame:
     """Replace the table ``name`` with ``df``.
 
-    The rows are written to a new version folder under ``root/name``; only
-    after that write has succeeded (so every validation inside the plan has
-    passed) is the table name pointed at the new folder.  A failed run
-    therefore leaves the previous version in place.  Dropping the old name
-    removes only the catalog entry of an external table, never its files.
+    The rows are written to a new version folder under ``root/name``.  The name is
+    a view of one version's files, and it turns to the new version only after the
+    write has succeeded, so every validation inside the plan has passed.  A failed
+    run leaves the previous version in place, and readers find either the old or
+    the new table at any time.  A table that something else made under this name
+    is an error and stays as it is.
     """
     path = f"{root.rstrip('/')}/{name.replace('.', '/')}/v-{new_run_id()}"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} exists and is not a view of stored versions; it is left as it is")
     if partition_by:
         write_partitioned(df, path, partition_by)
     else:
         df.write.mode("errorifexists").parquet(path)
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; it is left as it is")
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
     return spark.table(name)

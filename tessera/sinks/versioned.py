@@ -39,7 +39,10 @@ def write_version(df: DataFrame, root: str, keys: list[str], scope: DataFrame |
     the keys (one folder per value).  Returns the version id."""
     version = version or new_version()
     df, key_cols = _with_key(df, keys)
-    if scope is None:
+    if not keys:
+        # The table as a whole is replaced, also by no rows.
+        scope = df.sparkSession.createDataFrame([(1,)], f"{ALL} int")
+    elif scope is None:
         scope = df.select(*key_cols).distinct()
     else:
         scope, _ = _with_key(scope.select(*keys).distinct(), keys)
@@ -66,7 +69,8 @@ def newest_versions(spark: SparkSession, root: str, keys: list[str]) -> DataFram
 def read_newest(spark: SparkSession, root: str, schema: str, keys: list[str], fmt: str = "parquet",
                 **options) -> DataFrame:
     """Rows of the newest version of every key.  ``schema`` lists the data
-    columns and the key (and extra partition) columns with their types."""
+    columns and the key (and extra partition) columns with their types.  Only
+    folders of versions that are newest for some key are listed and read."""
     key_cols = keys or [ALL]
     full_schema = schema + ", version string" + ("" if keys else f", {ALL} int")
     newest = newest_versions(spark, root, keys)
@@ -76,8 +80,9 @@ def read_newest(spark: SparkSession, root: str, schema: str, keys: list[str], fm
     empty = spark.createDataFrame([], schema)
     if newest is None:
         return empty
+    live = sorted(row["version"] for row in newest.select("version").distinct().collect())
     try:
-        data = reader.load(f"{root}/data")
+        data = reader.option("basePath", f"{root}/data").load(f"{root}/data/version={{{','.join(live)}}}")
     except AnalysisException:
         return empty
     out = data.join(newest, [*key_cols, "version"]).drop("version")

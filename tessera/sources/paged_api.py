@@ -1,7 +1,7 @@
 """Paged sales API as a distributed Spark source.
 
-Each (source, day) is one input partition, so days are fetched in parallel
-by executor-side Python workers; the pages of one day are fetched in order,
+Days are dealt to input partitions, so they are fetched in parallel by
+executor-side Python workers; the pages of one day are fetched in order,
 because the number of pages is only known when the API says so.  The reader
 yields every response, including the one that ends the day, and the
 extraction rules in :mod:`tessera.plans.ingest.api_pages` decide what lands.
@@ -12,7 +12,7 @@ Usage::
     responses = (spark.read.format("paged_sales_api")
                  .option("url", "https://api.example/sales")
                  .option("token", token)
-                 .option("sources", "1,2").option("dates", "2022-08-01,2022-08-02")
+                 .option("days", "1:2022-08-01,1:2022-08-02,2:2022-08-01")
                  .load())
 
 ``fetch_page`` is the only network call; subclasses replace it (tests read
@@ -33,16 +33,19 @@ RESPONSE_SCHEMA = ("source_id bigint, sale_date string, page int, status int, bo
                    "fetched_at timestamp")
 
 
-class DayPartition(InputPartition):
-    def __init__(self, source_id: int, sale_date: str):
-        super().__init__((source_id, sale_date))
-        self.source_id = source_id
-        self.sale_date = sale_date
+class DaysPartition(InputPartition):
+    """The (source, day) pairs that one task requests, one after the other."""
+
+    def __init__(self, days: list[tuple[int, str]]):
+        super().__init__(days)
+        self.days = days
 
 
 class PagedSalesApi(DataSource):
-    """Options: ``url``, ``token``, ``sources`` and ``dates`` (comma lists),
-    and ``timeout`` seconds per request (default 30)."""
+    """Options: ``url``; ``token``, sent with every request; ``days``, a comma list
+    of ``source:date``, or ``sources`` and ``dates``, comma lists of which all pairs
+    are requested; ``partitions``, how many days are read at once at most (default
+    64); and ``timeout`` seconds per request (default 30)."""
 
     @classmethod
     def name(cls) -> str:
@@ -69,33 +72,37 @@ class PagedSalesApi(DataSource):
 
 
 def _ends_day(status: int, body: str) -> bool:
+    """Only a page of records has a page behind it.  An error object, which some
+    APIs send with status 200, must not be asked for page after page."""
     if status != 200:
         return True
     try:
-        parsed = json.loads(body)
+        records = json.loads(body)
     except ValueError:
-        return False
-    return isinstance(parsed, list) and len(parsed) == 0
+        return True
+    return not isinstance(records, list) or not records
 
 
 class PagedSalesReader(DataSourceReader):
     def __init__(self, options: dict, fetch_page):
-        if not options.get("sources") or not options.get("dates"):
-            raise ValueError("paged_sales_api needs the 'sources' and 'dates' options")
         self.options = options
         self.fetch_page = fetch_page
-        self.sources = [int(s) for s in options["sources"].split(",") if s.strip()]
-        self.dates = [d.strip() for d in options["dates"].split(",") if d.strip()]
+        self.days = [(int(source), day) for source, day in (pair.split(":", 1) for pair in self._list("days"))]
+        self.days += [(int(source), day) for source in self._list("sources") for day in self._list("dates")]
+        if not self.days:
+            raise ValueError("paged_sales_api needs the option 'days', or 'sources' and 'dates'")
+
+    def _list(self, option: str) -> list[str]:
+        return [part.strip() for part in self.options.get(option, "").split(",") if part.strip()]
 
     def partitions(self):
-        return [DayPartition(s, d) for s in self.sources for d in self.dates]
-
-    def read(self, partition: DayPartition):
-        page = 1
-        while True:
-            status, body = self.fetch_page(self.options, partition.source_id, partition.sale_date, page)
-            yield (partition.source_id, partition.sale_date, page, status, body,
-                   datetime.now(timezone.utc).replace(tzinfo=None))
-            if _ends_day(status, body):
-                return
-            page += 1
+        count = min(len(self.days), int(self.options.get("partitions", 64)))
+        return [DaysPartition(self.days[start::count]) for start in range(count)]
+
+    def read(self, partition: DaysPartition):
+        for source_id, sale_date in partition.days:
+            page, ended = 1, False
+            while not ended:
+                status, body = self.fetch_page(self.options, source_id, sale_date, page)
+                yield source_id, sale_date, page, status, body, datetime.now(timezone.utc).replace(tzinfo=None)
+                page, ended = page + 1, _ends_day(status, body)

@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 
-from conftest import REPO
+import tessera
 
 SCRIPT = """
 from tessera.config import build_session
@@ -14,6 +14,7 @@ print("SET", spark.sparkContext.master, spark.conf.get("spark.sql.shuffle.partit
 
 
 def test_submitted_master_and_partitions_stay():
-    env = os.environ | {"PYTHONPATH": REPO, "PYSPARK_SUBMIT_ARGS": "--master local[3] --conf spark.sql.shuffle.partitions=77 pyspark-shell"}
+    library = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))
+    env = os.environ | {"PYTHONPATH": library, "PYSPARK_SUBMIT_ARGS": "--master local[3] --conf spark.sql.shuffle.partitions=77 pyspark-shell"}
     said = subprocess.run([sys.executable, "-c", SCRIPT], env=env, capture_output=True, text=True, timeout=120).stdout
     assert "SET local[3] 77" in said

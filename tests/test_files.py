@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import require
-from tessera.plans.ingest import api_pages
+from tessera.plans.ingest import api_pages, jobs
 from tessera.plans.retail.layers import SALES_COLUMNS
 from tessera.sinks import files as sinks
 from tessera.sources import files as sources
@@ -105,16 +105,47 @@ def test_newest_dated_folder_and_external_table(spark, scratch):
     assert [tuple(r) for r in table.collect()] == [("1", "2022-08-10")]
 
 
-def test_json_arrays_and_lines(spark, scratch):
-    _write(f"{scratch}/raw/2022-08-01/p1.json", json.dumps([{"client": "A", "price": 1}, {"client": "B", "price": 2}]))
-    _write(f"{scratch}/raw/2022-08-02/sub/p1.txt", json.dumps([{"client": "C", "price": 3}]))
-    arrays = sources.read_json_arrays(spark, f"{scratch}/raw", spark.createDataFrame([], "client string, price int").schema)
-    assert sorted(r.client for r in arrays.collect()) == ["A", "B", "C"]
+def test_whole_files_and_json_lines(spark, scratch):
+    _write(f"{scratch}/raw/2022-08-01/p1.json", "[1,\n2]")
+    _write(f"{scratch}/raw/2022-08-02/sub/p1", "é")
+    _write(f"{scratch}/raw/empty.txt", "")
+    found = {(r.src_file.split("/raw/")[1], r.body) for r in sources.read_whole_files(spark, f"{scratch}/raw").collect()}
+    assert found == {("2022-08-01/p1.json", "[1,\n2]"), ("2022-08-02/sub/p1", "é")}
     _write(f"{scratch}/profiles/p.jsonl", '{"email": "a@x", "state": "Ohio"}\n{"email": "b@x", "state": "Utah"}\n')
     lines = sources.read_jsonl(spark, f"{scratch}/profiles", spark.createDataFrame([], "email string, state string").schema)
     assert sorted(r.email for r in lines.collect()) == ["a@x", "b@x"]
 
 
+def test_staging_a_folder_of_files(spark, scratch):
+    # Made-up files: valid and invalid records, a repeated record, one file of text and one with text behind its array.
+    good = '{"client": "A", "purchase_date": "2022-8-1", "product": "TV", "price": 5}'
+    _write(f"{scratch}/in/a/page.json", f'[{good}, {good}, {{"client": "B", "price": 99999999999}}]')
+    _write(f"{scratch}/in/b/deep/page.json", f"[{good}]")
+    _write(f"{scratch}/in/b/page", "[]")
+    _write(f"{scratch}/in/c", "no array")
+    _write(f"{scratch}/in/d", f"[{good}] and more")
+    folders = f"{scratch}/staged", f"{scratch}/bad"
+    staged = jobs.stage_folder(spark, f"{scratch}/in", *folders)
+    assert [tuple(r) for r in staged.collect()] == [("A", dt.date(2022, 8, 1), "TV", 5)] * 3
+    bad = {(r.src_file.split("/in/")[1], r.pos, r.reasons) for r in sinks.read_folder_quarantine(spark, folders[1]).collect()}
+    assert bad == {("a/page.json", 2, "product,purchase_date,price"), ("c", None, "not_array"), ("d", None, "not_array")}
+    # A rerun replaces both, even by nothing.
+    _write(f"{scratch}/second/page", "[]")
+    assert jobs.stage_folder(spark, f"{scratch}/second", *folders).count() == 0
+    assert sinks.read_folder_quarantine(spark, folders[1]).count() == 0
+    with pytest.raises(ValueError):
+        jobs.stage_folder(spark, "", *folders)
+
+
+def test_a_replaced_table_is_there_at_any_time(spark, scratch):
+    first = spark.createDataFrame([(1, None), (2, "b")], "id long, part string")
+    sinks.replace_table(spark, first, "testdb.parts", scratch, partition_by="part")
+    reader = spark.table("testdb.parts")
+    table = sinks.replace_table(spark, first.where("id = 2"), "testdb.parts", scratch)
+    # A reader that began before the replacement still finds the rows of then.
+    assert sorted(r.id for r in reader.collect()) == [1, 2] and [tuple(r) for r in table.collect()] == [(2, "b")]
+
+
 def test_inferred_csv_types(spark, scratch):
     _write(f"{scratch}/actor/a.csv", "actor_id,first_name,last_update\n1,PENELOPE,2022-02-15 09:34:33\n")
     df = sources.read_csv_inferred(spark, f"{scratch}/actor")

@@ -36,7 +36,7 @@ def test_replace_table_leaves_a_managed_table_alone(spark, scratch):
     spark.sql("DROP TABLE IF EXISTS guard_test.kept")
     spark.sql("CREATE TABLE guard_test.kept (v string) USING parquet")
     spark.sql("INSERT INTO guard_test.kept VALUES ('x')")
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="it is left as it is"):
         replace_table(spark, spark.createDataFrame([("y",)], "v string"), "guard_test.kept", scratch)
     assert [r.v for r in spark.table("guard_test.kept").collect()] == ["x"]
 

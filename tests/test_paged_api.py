@@ -1,12 +1,16 @@
 """The paged API source and the day extraction rules, on small made-up pages."""
 
 import json
+import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.ingest import api_pages
-from tessera.sources.paged_api import PagedSalesApi
+from tessera.plans.ingest.jobs import IngestTargets, ingest_days, ingest_from_api
+from tessera.sinks import files
+from tessera.sources.paged_api import RESPONSE_SCHEMA, PagedSalesApi
 
 # Made-up API answers: (source, day) -> list of (status, body) for pages 1, 2, ...
 PAGES = {
@@ -20,6 +24,8 @@ PAGES = {
     (2, "2022-08-01"): [(200, json.dumps([{"client": "Cy", "purchase_date": "2022-08-01",
                                            "product": "TV", "price": 1}])),
                         (500, "server error")],
+    # An API that answers every page with status 200 and an error object.
+    (3, "2022-08-01"): [(200, '{"error": "busy"}')] * 50,
 }
 
 
@@ -30,6 +36,8 @@ class FilePages(PagedSalesApi):
 
     @staticmethod
     def fetch_page(options, source_id, sale_date, page):
+        if options.get("token", "secret") != "secret":
+            return 401, "unknown token"
         answers = PAGES.get((source_id, sale_date), [])
         if page <= len(answers):
             return answers[page - 1]
@@ -95,8 +103,6 @@ def test_staging_validates_records(spark):
 
 
 def test_ingestion_from_the_source_is_repeatable(spark, scratch):
-    from tessera.plans.ingest.jobs import IngestTargets, ingest_days
-    from tessera.sinks import files
     targets = IngestTargets.under(scratch)
     report = {(r.source_id, r.sale_date): tuple(r)[2:] for r in ingest_days(spark, _responses(spark), targets).collect()}
     # The third record carries its price as text, so it is quarantined.
@@ -110,6 +116,56 @@ def test_ingestion_from_the_source_is_repeatable(spark, scratch):
         [("2022-08-01", 1), ("2022-08-01", 2)]
 
 
+def test_ingestion_from_the_api(spark, scratch):
+    targets = IngestTargets.under(scratch)
+    days = [*PAGES, (9, "2022-08-09")]
+
+    def run(token="secret", days=days):
+        report = ingest_from_api(spark, days, targets, "https://api.example/sales", token, FilePages)
+        return {tuple(r)[:2]: tuple(r)[2:] for r in report.collect()}
+
+    assert run() == {(1, "2022-08-01"): (3, 2, 2, 1, "loaded"), (1, "2022-08-02"): (1, 0, 0, 0, "no data"),
+                     (1, "2022-08-03"): (1, 0, 0, 0, "no data"), (2, "2022-08-01"): (2, 0, 0, 0, "failed"),
+                     (3, "2022-08-01"): (1, 0, 0, 0, "failed"), (9, "2022-08-09"): (1, 0, 0, 0, "no data")}
+    staged = sorted(map(tuple, files.read_staged_avro(spark, targets.staging).collect()))
+    # With a token that the API refuses all days fail, and keep what they had.
+    assert {row[-1] for row in run("wrong").values()} == {"failed"}
+    assert sorted(map(tuple, files.read_staged_avro(spark, targets.staging).collect())) == staged != []
+    assert files.read_landed_pages(spark, targets.landing).count() == 2
+    for wrong in ({"days": []}, {"token": ""}):
+        with pytest.raises(ValueError):
+            run(**wrong)
+
+
+def test_bodies_that_are_one_array(spark):
+    bodies = {"[]": [], ' [1, {"a": 2}] ': ["1", '{"a":2}'], "[1] trailing": None, "[1]]": None, "[1],[2]": None,
+              '{"a": 1}': None, "": None, "[1": None, "null": None, None: None}
+    rows = spark.createDataFrame([(body,) for body in bodies], "body string")
+    assert {r.body: r.records for r in rows.select("body", api_pages.page_records("body").alias("records")).collect()} == bodies
+
+
+def test_prices_keep_their_written_text(spark):
+    body = '[{"price": 12.50}, {"price": 1e3, "client": "7 \\" 8.0, 9"}, {"price": "0520"}, {"price": -7}, {"price": null}, {}]'
+    rows = spark.createDataFrame([(1, "2022-08-01", 1, 200, body, datetime(2022, 8, 2))], RESPONSE_SCHEMA)
+    found = sorted((r.pos, r.price, r.client) for r in api_pages.api_records(rows).collect())
+    assert found == [(0, "12.50", None), (1, "1e3", '7 " 8.0, 9'), (2, "0520", None), (3, "-7", None), (4, None, None), (5, None, None)]
+
+
+def test_an_oversized_price_is_quarantined(spark, scratch):
+    good = '{"client": "A", "purchase_date": "2022-08-01", "product": "TV", "price": 5}'
+    rows = [(1, "2022-08-01", 1, 200, f"[{good}, {good.replace('5}', '99999999999}')}]", datetime(2022, 8, 2))]
+    targets = IngestTargets.under(scratch)
+    report = ingest_days(spark, spark.createDataFrame(rows, RESPONSE_SCHEMA), targets).first()
+    assert (report.staged, report.quarantined) == (1, 1)
+    assert [r.reasons for r in files.read_quarantine(spark, targets.quarantine).collect()] == ["price"]
+
+
+def test_a_run_without_days_lands_nothing(spark, scratch):
+    with pytest.raises(ValueError):
+        ingest_days(spark, spark.createDataFrame([], RESPONSE_SCHEMA), IngestTargets.under(scratch))
+    assert os.listdir(scratch) == []
+
+
 def test_an_unreadable_record_leaves_its_page_alone(spark):
     # Made-up page whose second record repeats a key.
     good = '{"client": "A", "purchase_date": "2022-08-01", "product": "TV", "price": 5}'

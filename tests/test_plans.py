@@ -5,8 +5,15 @@ import io
 
 import pytest
 
+from tessera.catalog import Tables
 from tessera.plans.rentals import jobs as rentals
 from tessera.plans.retail import jobs as retail
+from tessera.plans.retail import snapshots
+from tessera.sinks import versioned
+
+
+def history(spark, root):
+    return snapshots.customer_change_history(Tables(spark, root).customer_dumps)
 
 
 def plan(df) -> str:
@@ -36,7 +43,7 @@ def test_anti_joins_and_top_k(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [retail.top_state_tv_buyers, retail.sales_by_state_and_age,
-                                 retail.sales_quality_by_folder, retail.customer_change_history,
+                                 retail.sales_quality_by_folder, history,
                                  rentals.top_actors_by_revenue, rentals.top_films_per_category])
 def test_no_python_in_the_hot_path(spark, data_dir, job):
     p = plan(job(spark, f"{data_dir}/sf0.01"))
@@ -70,3 +77,13 @@ def _brute_pairs(rows):
                 if a < b:
                     counts[(a, b)] = counts.get((a, b), 0) + 1
     return counts
+
+
+def test_only_live_versions_are_read(spark, scratch):
+    for n in range(10):
+        versioned.write_version(spark.createDataFrame([(1, n)], "day int, n int"), scratch, ["day"])
+    newest = versioned.read_newest(spark, scratch, "n int, day int", ["day"])
+    assert [row.n for row in newest.collect()] == [9]
+    assert len(newest.inputFiles()) <= 1 + 10  # one version's file, and the index
+    folders = {path.split("version=")[1].split("/")[0] for path in newest.inputFiles() if "version=" in path}
+    assert len(folders) == 1
