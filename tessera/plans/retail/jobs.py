@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.catalog import Tables
 from tessera.config import run_folder
 from tessera.sinks.files import replace_table
-from tessera.sources.files import external_table
 from tessera.plans.retail import approx, identity, layers, quality, reports, run_layers, snapshots
 
 
@@ -47,14 +46,8 @@ def register_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
     ``bronze.sales`` and ``bronze.user_profiles`` show all lines,
     ``bronze.customers`` the newest dump, all as text under their source names."""
     t = Tables(spark, root)
-    for table in ("raw_sales", "customer_dumps", "user_profiles"):
-        external_table(spark, f"bronze.{table}", t.path(table), "parquet")
-    newest = " OR ".join("startswith(src_file, '{}')".format(folder.replace("\\", r"\\").replace("'", r"\'"))
-                         for folder in layers.newest_dump_folders(spark.table("bronze.customer_dumps")))
-    for view, source in (("sales", f"{', '.join(layers.SALES_COLUMNS)} FROM bronze.raw_sales"),
-                         ("customers", f"{', '.join(layers.CUSTOMER_COLUMNS)} FROM bronze.customer_dumps WHERE {newest}")):
-        spark.sql(f"CREATE OR REPLACE VIEW bronze.{view} AS SELECT {source}")
-    return layers.bronze_sales(spark.table("bronze.sales"))
+    run_layers.register_bronze(spark, *[t.path(name) for name in ("raw_sales", "customer_dumps", "user_profiles")])
+    return spark.table("bronze.sales")
 
 
 def silver_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -255,5 +248,5 @@ def run_retail_layers(spark: SparkSession, root: str) -> DataFrame:
     """Write bronze, silver and gold tables in a fresh warehouse folder under the
     shared checkpoint folder, then answer the TV question from them."""
     t = Tables(spark, root)
-    return run_layers.run_retail_layers(spark, t.raw_sales, t.customer_dumps, t.user_profiles,
+    return run_layers.run_retail_layers(spark, t.path("raw_sales"), t.path("customer_dumps"), t.path("user_profiles"),
                                         run_folder(spark, "warehouse"))

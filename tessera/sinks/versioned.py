@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALL = "_all"
@@ -85,5 +86,8 @@ def read_newest(spark: SparkSession, root: str, schema: str, keys: list[str], fm
         data = reader.option("basePath", f"{root}/data").load(f"{root}/data/version={{{','.join(live)}}}")
     except AnalysisException:
         return empty
-    out = data.join(newest, [*key_cols, "version"]).drop("version")
+    # Null keys have versions too.
+    current = newest.select(*[F.col(c).alias(f"_live_{c}") for c in newest.columns])
+    is_current = reduce(Column.__and__, [data[c].eqNullSafe(current[f"_live_{c}"]) for c in newest.columns])
+    out = data.join(current, is_current, "left_semi").drop("version")
     return out if keys else out.drop(ALL)
