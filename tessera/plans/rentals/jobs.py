@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.catalog import Tables
 from tessera.plans.rentals import analytics as a
-from tessera.plans.rentals import graph
+from tessera.plans.rentals import graph, stock
 
 
 def films_per_category(spark: SparkSession, root: str) -> DataFrame:
@@ -134,3 +134,12 @@ def category_affinity_by_store(spark: SparkSession, root: str) -> DataFrame:
 def late_returns_by_customer(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return a.late_returns_by_customer(t.rental, t.inventory, t.film)
+
+
+def contradicted_returns(spark: SparkSession, root: str) -> DataFrame:
+    return stock.contradicted_returns(Tables(spark, root).rental)
+
+
+def stock_gaps_by_store(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.stock_gaps_by_store(t.film, t.inventory, t.rental)

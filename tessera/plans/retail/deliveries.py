@@ -35,7 +35,7 @@ def load_deliveries(spark: SparkSession, raw_sales: DataFrame, root: str) -> Dat
     now = rows.select("folder", "purchase_date").distinct()
     before = versioned.read_newest(spark, f"{root}/dates", DATES_SCHEMA, ["folder"]).join(folders, "folder", "left_semi")
     touched = stored_once(now.unionByName(before).distinct(), "touched-dates")
-    versioned.write_version(touched, f"{root}/dates", ["folder"])
+    versioned.write_version(touched.repartition("folder"), f"{root}/dates", ["folder"])
     dates = [row["purchase_date"] for row in touched.select("purchase_date").distinct().collect()]
     touches = F.col("purchase_date").isin([date for date in dates if date])
     if None in dates:
@@ -44,7 +44,7 @@ def load_deliveries(spark: SparkSession, raw_sales: DataFrame, root: str) -> Dat
               .where(touches).join(folders, "folder", "left_anti"))
     versioned.write_version(others.unionByName(rows).hint("rebalance", "purchase_date"), f"{root}/sales",
                             ["purchase_date"], scope=touched)
-    versioned.write_version(now, f"{root}/dates", ["folder"])
+    versioned.write_version(now.repartition("folder"), f"{root}/dates", ["folder"])
     return delivered_sales(spark, root)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.catalog import Tables
 from tessera.config import run_folder
 from tessera.sinks.files import replace_table
-from tessera.plans.retail import approx, identity, layers, quality, reports, run_layers, snapshots
+from tessera.plans.retail import approx, baskets, identity, layers, quality, recipients, reports, run_layers, snapshots
 
 
 def _sales(t: Tables) -> DataFrame:
@@ -176,6 +176,15 @@ def enrichment_fill_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.enrichment_fill_report(_customers(t), _gold(t))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_sales(Tables(spark, root)))
+
+
+def notification_recipients(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return recipients.notification_recipients(_sales(t), _gold(t))
+
+
 # --- raw data quality ---------------------------------------------------------
 
 def quarantine_raw_sales(spark: SparkSession, root: str) -> DataFrame:
