@@ -37,46 +37,53 @@ BLOCK_SHINGLES = 4_000_000
 _PART = 1 << 15
 
 
-def _group_shingles(content: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _words(content: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words, _, firsts = find_words(lower_ascii(content), places, NOT_ALPHANUMERIC)
-    return shingles(words, firsts, size)
+    return words, firsts
 
 
 def _item_sets(size: int):
+    """Distinct shingles of each item.  An item of fewer words is one shingle as
+    long as itself; ``words`` is the length of an item's shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, firsts = _group_shingles(*text_bytes(column(batch, "text")), size)
-            sets = [np.unique(hashes[a:b]) for a, b in zip(firsts[:-1], firsts[1:])]
+            words, firsts = _words(*text_bytes(column(batch, "text")))
+            lengths = np.minimum(np.diff(firsts), size)
+            sets = [np.unique(shingles(words[a:b], np.array([0, b - a]), max(1, int(length)))[0])
+                    for a, b, length in zip(firsts[:-1], firsts[1:], lengths)]
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "item_id"), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([x.tobytes() for x in sets], pa.binary())], ["item_id", "n", "shingles"])
+                [column(batch, "item_id"), pa.array(lengths, pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([x.tobytes() for x in sets], pa.binary())], ["item_id", "words", "n", "shingles"])
     return run
 
 
 class ItemIndex:
-    """Signatures of one block of items, by size class."""
+    """Signatures of one block of items by size class, and which items have each shingle."""
 
     def __init__(self, ids: list[int | None], sets: list[np.ndarray]):
-        self.ids, self.sets = ids, sets
+        self.ids, self.sizes = ids, np.array([len(elements) for elements in sets], np.int64)
+        found = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        order = np.argsort(found, kind="stable")
+        self.shingles = found[order]
+        self.owners = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
         classes = defaultdict(list)
-        for item, elements in enumerate(sets):
+        for elements in sets:
             # Class c has items of 2**(c - 1) to 2**c - 1 shingles.
-            classes[len(elements).bit_length()].append(item)
+            classes[len(elements).bit_length()].append((elements[None, :] * _FACTORS[:, None]).min(axis=1))
         self.levels = {}
-        for level, items in sorted(classes.items()):
-            keys = np.concatenate([(sets[item][None, :] * _FACTORS[:, None]).min(axis=1) for item in items])
-            owners = np.repeat(np.array(items), COORDINATES)
-            order = np.argsort(keys, kind="stable")
+        for level, signatures in sorted(classes.items()):
+            # Items with a common passage share coordinates, which are looked for once.
+            keys = np.unique(np.concatenate(signatures))
             shift = np.uint64(64 - min(26, max(12, (64 * len(keys)).bit_length())))
             seen = np.zeros(1 << (64 - int(shift)), bool)
             seen[(keys * _SPREAD) >> shift] = True
-            self.levels[level] = keys[order], owners[order], seen, shift
+            self.levels[level] = keys, seen, shift
 
-    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Stretches (from, to) of ``hashes`` and the item that each may hold."""
-        top = max(self.levels)
+    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Stretches (from, to) of ``hashes`` that may hold an item."""
+        top = max(self.levels, default=0)
         step = max(_PART, 4 << top)
-        for low in range(0, len(hashes), step):
+        for low in range(0, len(hashes) if self.levels else 0, step):
             # Neighbouring parts overlap by one stretch of the largest class.
             part = hashes[low:low + step + (2 << top)]
             padded = np.full(-(-len(part) >> top) << top, np.uint64(2**64 - 1))
@@ -88,43 +95,48 @@ class ItemIndex:
                     if level in self.levels:
                         yield from self._met(lowest, level, low)
 
-    def _met(self, lowest: np.ndarray, level: int, base: int) -> Iterator[tuple[int, int, int]]:
-        keys, owners, seen, shift = self.levels[level]
+    def _met(self, lowest: np.ndarray, level: int, base: int) -> Iterator[tuple[int, int]]:
+        keys, seen, shift = self.levels[level]
         stretches = np.append(np.minimum(lowest[:-1], lowest[1:]), lowest[-1])
         at = np.flatnonzero(seen[(stretches * _SPREAD) >> shift])
-        if not len(at):
-            return
-        first, last = np.searchsorted(keys, stretches[at]), np.searchsorted(keys, stretches[at], "right")
-        for stretch, a, b in zip(at[first < last], first[first < last], last[first < last]):
-            start = base + (int(stretch) << level)
-            for owner in owners[a:b]:
-                yield start, start + (2 << level), int(owner)
+        if len(at):
+            place = np.minimum(np.searchsorted(keys, stretches[at]), len(keys) - 1)
+            for stretch in at[keys[place] == stretches[at]].tolist():
+                yield base + (stretch << level), base + (stretch + 2 << level)
 
+    def shared(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The items that have any of the distinct shingles ``own``, and how many."""
+        low, high = np.searchsorted(self.shingles, own), np.searchsorted(self.shingles, own, "right")
+        counts = high - low
+        return np.unique(self.owners[np.repeat(high - np.cumsum(counts), counts) + np.arange(counts.sum())], return_counts=True)
 
-def _search(index: ItemIndex, size: int, percent: int):
+
+def _search(indexes: dict[int, ItemIndex], size: int, percent: int):
+    """Search for items with shingles of each length.  Those shorter than ``size``
+    are whole items, so meeting the shingle is finding the item."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content, places = text_bytes(column(batch, "text"))
-            rows, items, common = [], [], []
+            found = []
             for low, high in text_groups(places):
-                hashes, firsts = _group_shingles(content[places[low]:places[high]], places[low:high + 1] - places[low], size)
-                wanted = defaultdict(set)
-                for start, end, item in set(index.candidates(hashes)):
-                    for row in range(int(np.searchsorted(firsts, start, "right")) - 1, int(np.searchsorted(firsts, end))):
-                        if row < high - low:
-                            wanted[row].add(item)
-                for row, candidates in wanted.items():
-                    own = np.unique(hashes[firsts[row]:firsts[row + 1]])
-                    for item in sorted(candidates):
-                        shared = int(np.isin(index.sets[item], own, assume_unique=True).sum())
-                        if 100 * shared >= percent * len(index.sets[item]):
-                            rows.append(low + row)
-                            items.append(item)
-                            common.append(shared)
+                words, word_firsts = _words(content[places[low]:places[high]], places[low:high + 1] - places[low])
+                for length, index in indexes.items():
+                    hashes, firsts = shingles(words, word_firsts, length)
+                    texts = set()
+                    if length < size:
+                        texts.update((np.searchsorted(firsts, np.flatnonzero(np.isin(hashes, index.shingles)), "right") - 1).tolist())
+                    else:
+                        for start, end in set(index.candidates(hashes)):
+                            texts.update(range(int(np.searchsorted(firsts, start, "right")) - 1, int(np.searchsorted(firsts, end))))
+                    for row in sorted(row for row in texts if row < high - low):
+                        items, common = index.shared(np.unique(hashes[firsts[row]:firsts[row + 1]]))
+                        enough = 100 * common >= percent * index.sizes[items]
+                        found += [(low + row, index.ids[item], n, index.sizes[item])
+                                  for item, n in zip(items[enough].tolist(), common[enough].tolist())]
+            rows, items, common, sizes = zip(*found) if found else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [column(batch, "doc_id").take(pa.array(rows, pa.int64())),
-                 pa.array([index.ids[item] for item in items], pa.int64()), pa.array(common, pa.int64()),
-                 pa.array([len(index.sets[item]) for item in items], pa.int64())],
+                [column(batch, "doc_id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()),
+                 pa.array(common, pa.int64()), pa.array(sizes, pa.int64())],
                 ["doc_id", "item_id", "n_shared", "n_item_shingles"])
     return run
 
@@ -136,11 +148,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
     ``n_shared`` and ``n_item_shingles``.  Words are runs of letters and digits;
     only A to Z are lower-cased.  An item with fewer words than a shingle is found
-    only in a document of the same few words; one without words never is.  Null
+    wherever its whole word sequence occurs; one without words never is.  Null
     texts count as empty.  Repeated rows match as often as they occur.
     """
     items = written(benchmark.select(F.col("item_id").cast("long"), "text")
-                    .mapInArrow(_item_sets(shingle_words), "item_id long, n long, shingles binary").where("n > 0"),
+                    .mapInArrow(_item_sets(shingle_words), "item_id long, words long, n long, shingles binary").where("n > 0"),
                     "benchmark-items")
     total = items.agg(F.sum("n")).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_SHINGLES))
@@ -148,10 +160,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
     schema = "doc_id long, item_id long, n_shared long, n_item_shingles long"
     found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block).collect()
-        if rows:
-            index = ItemIndex([row["item_id"] for row in rows], [np.frombuffer(row["shingles"], np.uint64) for row in rows])
-            found.append(texts.mapInArrow(_search(index, shingle_words, percent), schema))
+        lengths = defaultdict(lambda: ([], []))
+        for row in items.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block).collect():
+            ids, sets = lengths[row["words"]]
+            ids.append(row["item_id"])
+            sets.append(np.frombuffer(row["shingles"], np.uint64))
+        if lengths:
+            indexes = {length: ItemIndex(*block_items) for length, block_items in lengths.items()}
+            matches = texts.mapInArrow(_search(indexes, shingle_words, percent), schema)
+            # With several blocks each is searched for at once, so only one is held at a time.
+            found.append(written(matches, "benchmark-block") if blocks > 1 else matches)
     return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import NOT_ALPHANUMERIC, lower_ascii, text_bytes, text_groups
+from tessera.llm.storage import draw, written
 from tessera.llm.tokenization import column
 
 # Labelled documents that the filter learns from, about.
 SAMPLE_DOCUMENTS = 20_000
 # An n-gram belongs to a language if it makes up this share of its text, so a
-# language has at most 50,000 of them.
+# language has at most 50,000 of them and the filter stays sparse.
 LEAST_SHARE = 2e-5
 SLOT_BITS = 20
 _SEEDS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -103,20 +104,32 @@ def _quota(counts: list[int], most: int) -> float:
     return max(counts, default=0)
 
 
-def fit_languages(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageFilter:
-    """Learn the filter from documents that have a ``text`` and a ``lang``.  The
-    sample is drawn by language, so rare languages keep all their documents."""
-    known = documents.where("text is not null and lang is not null")
+def _rates(sizes: dict[str, int], most: int) -> list[tuple[str, float]]:
+    """The part of each language's documents to draw, so that all together give ``most``."""
+    quota = _quota(list(sizes.values()), most)
+    return [(language, min(1.0, quota / count)) for language, count in sizes.items()]
+
+
+def _sampled(documents: DataFrame, sample_documents: int) -> DataFrame:
+    """About ``sample_documents`` of the documents with ``text`` and ``lang``, drawn
+    by language, so rare languages keep all their documents."""
+    known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
-    quota = _quota(list(sizes.values()), sample_documents)
-    rates = documents.sparkSession.createDataFrame(
-        [(lang, int(min(1.0, quota / count) * 1_000_000)) for lang, count in sizes.items()], "lang string, rate long")
-    drawn = (known.join(F.broadcast(rates), "lang")
-             .where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < F.col("rate")))
-    counts = (_padded(drawn, "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
+    rates = documents.sparkSession.createDataFrame(_rates(sizes, sample_documents), "lang string, rate double")
+    return known.join(F.broadcast(rates), "lang").where(draw("doc_id", F.lit("language")) < F.col("rate"))
+
+
+def fit_languages(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
+                  least_share: float = LEAST_SHARE) -> LanguageFilter:
+    """Learn the filter from a bounded sample of the documents that have a ``text``
+    and a ``lang``.  A language keeps the n-grams that make up ``least_share`` of its
+    sampled text; 0 keeps all."""
+    counts = (_padded(_sampled(documents, sample_documents), "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    typical = (counts.selectExpr("lang", "gram", "n", "sum(n) over (partition by lang) as total")
-               .where(F.col("n") >= F.col("total") * LEAST_SHARE).select("lang", "gram").toPandas())
+    counts = written(counts, "language-grams")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    typical = (counts.join(F.broadcast(totals), "lang")
+               .where(F.col("n") >= F.col("total") * least_share).select("lang", "gram").toPandas())
     languages = sorted(typical["lang"].unique())
     planes = np.zeros((-(-max(1, len(languages)) // 8), 1 << SLOT_BITS), np.uint8)
     for i, language in enumerate(languages):

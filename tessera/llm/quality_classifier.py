@@ -64,10 +64,14 @@ def _neighbours(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in frames:
         content, places = text_bytes(column(batch, "text"))
         for low, high in text_groups(places, 1 << 20):
-            words, _ = _words(content[places[low]:places[high]], places[low:high + 1] - places[low])
-            for at in range(0, len(words) - 1, _AT_ONCE):
-                left, right = words[at:at + _AT_ONCE], words[at + 1:at + 1 + _AT_ONCE]
-                left = left[:len(right)]
+            words, firsts = _words(content[places[low]:places[high]], places[low:high + 1] - places[low])
+            # Words on both sides of a text's end are no neighbours.
+            inside = np.ones(len(words) + 1, bool)
+            inside[firsts] = False
+            lefts = np.flatnonzero(inside[1:-1])
+            for at in range(0, len(lefts), _AT_ONCE):
+                left = words[lefts[at:at + _AT_ONCE]]
+                right = words[lefts[at:at + _AT_ONCE] + 1]
                 for d in range(DIMENSIONS):
                     sums[:, d] += np.bincount(left, own[right, d], len(sums)) + np.bincount(right, own[left, d], len(sums))
     yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()])], ["vectors"])

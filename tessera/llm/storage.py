@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.config import run_folder
@@ -47,6 +47,12 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFr
             .drop("_run", "_place", "_shift"))
 
 
+def draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on nothing but ``columns``.  It has 53
+    bits, so even one row in billions can be drawn at its own rate."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11).cast("double") / F.lit(float(2**53))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``most`` labelled documents.
 
@@ -56,7 +62,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     """
     known = (labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
-    share = min(1.0, most / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * most)
+    drawn = known.where(draw("doc_id") < F.lit(most / max(1, known.count()))).limit(2 * most)
     return (documents.where("text is not null").select("doc_id", "text")
             .join(F.broadcast(drawn), "doc_id"))

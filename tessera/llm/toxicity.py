@@ -17,17 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import NOT_ALPHANUMERIC, find_words, lower_ascii, text_bytes, text_groups
-from tessera.llm.storage import labelled_sample, written
+from tessera.llm.storage import labelled_sample
 from tessera.llm.tokenization import column
-from tessera.llm.training import batches, descend, sigmoid
+from tessera.llm.training import batches, sigmoid
 
 # Labelled documents that the model learns from, about.
 SAMPLE_DOCUMENTS = 20_000
 TERM_BITS = 20
-# Terms with a weight: those that tell most about the label.
-TERMS = 512
 FACTORS = 8
-STEPS = 3000
+# Batches that the machine learns from, their size and the first step's length.
+STEPS = 800
+BATCH = 64
+RATE = 0.3
+# How much more a missed toxic text costs than a harmless one that is accused.
+TOXIC_COST = 5
+# A term counts in full if its documents' labels lie so many standard deviations
+# from chance.  Others count in proportion, but never less than the least part.
+FULL_EVIDENCE = 8
+LEAST_PART = 0.02
+SHRINKAGE = 3e-3
 TOXIC_SCORE = 0.3
 
 
@@ -42,62 +50,78 @@ def _document_terms(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         terms, firsts = _terms(*text_bytes(column(batch, "text")))
         yield pa.RecordBatch.from_arrays(
             [column(batch, "label"), pa.array([np.unique(terms[a:b]) for a, b in zip(firsts[:-1], firsts[1:])],
-                                              pa.list_(pa.int64()))], ["label", "terms"])
+                                              pa.list_(pa.int32()))], ["label", "terms"])
 
 
 @dataclass
 class FactorizationMachine:
     terms: np.ndarray  # sorted
-    bias: np.ndarray
-    linear: np.ndarray
-    factors: np.ndarray
+    bias: float
+    weights: np.ndarray  # for each term its own weight, then its vector
 
-    def margins(self, present: np.ndarray) -> np.ndarray:
-        """Scores before the sigmoid for rows of a dense table of terms."""
-        pooled = present @ self.factors
-        return self.bias[0] + present @ self.linear + (pooled**2 - present @ self.factors**2).sum(axis=1) / 2
+    def margins(self, weights: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of texts before the sigmoid, and the sums of their terms' weights.
+        ``weights`` has a row for each term of each text, ``firsts`` each text's first."""
+        sums = np.add.reduceat(weights, firsts, axis=0)
+        squares = np.add.reduceat(weights[:, 1:]**2, firsts, axis=0)
+        return self.bias + sums[:, 0] + (sums[:, 1:]**2 - squares).sum(axis=1) / 2, sums
 
     def score(self, texts: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
         """Probabilities of ``count`` texts, given pairs of a text and one of its terms (by place)."""
-        pairs = np.unique(texts * len(self.terms) + terms)
-        texts, terms = pairs // max(1, len(self.terms)), pairs % max(1, len(self.terms))
-        total = self.bias[0] + np.bincount(texts, self.linear[terms], count)
-        for factor in self.factors.T:
-            total += (np.bincount(texts, factor[terms], count)**2 - np.bincount(texts, factor[terms]**2, count)) / 2
-        return sigmoid(total)
+        pairs = np.unique(texts * max(1, len(self.terms)) + terms)
+        texts, firsts = np.unique(pairs // max(1, len(self.terms)), return_index=True)
+        margins = np.full(count, self.bias)
+        if len(pairs):
+            margins[texts] = self.margins(self.weights[pairs % len(self.terms)], firsts)[0]
+        return sigmoid(margins)
+
+
+def _evidence(terms: np.ndarray, truth: np.ndarray, count: int) -> np.ndarray:
+    """The part of each term that counts.  Most terms are rare, and the labels of
+    their few documents say little, so they start from almost nothing."""
+    seen, toxic = np.bincount(terms, minlength=count), np.bincount(terms, truth, count)
+    deviations = np.abs(toxic - seen * truth.mean()) / np.sqrt(seen + 5) if count else np.zeros(0)
+    return np.clip(deviations / FULL_EVIDENCE, LEAST_PART, 1).astype(np.float32)[:, None]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> FactorizationMachine:
     """Learn from a bounded sample of the documents that ``labels`` marks as
-    ``toxic`` 0 or 1.  Without labels no text counts as toxic."""
+    ``toxic`` 0 or 1.  Every hashed term of the sample gets a weight and a vector.
+    Without labels no text counts as toxic."""
     sample = labelled_sample(documents, labels, "toxic", sample_documents)
-    sample = written(sample.select("label", "text").mapInArrow(_document_terms, "label int, terms array<long>"), "toxicity-sample")
-    rows, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    # How far a term's toxic documents exceed or miss their expected number.
-    surprise = (F.col("hits") - F.col("n") * F.lit(toxic / max(1, rows))) / F.sqrt(F.col("n") + 5)
-    best = (sample.select("label", F.explode("terms").alias("term")).groupBy("term")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits"))
-            .orderBy(F.abs(surprise).desc(), "term").limit(TERMS).select("term").collect())
-    terms = np.sort(np.array([row["term"] for row in best], np.int64))
-    table = sample.select("label", F.array_intersect("terms", F.lit(terms.tolist()).cast("array<long>")).alias("terms")).toPandas()
-    present = np.zeros((len(table), len(terms)), np.float32)
-    for row, own in enumerate(table["terms"]):
-        present[row, np.searchsorted(terms, own)] = 1
+    table = sample.select("label", "text").mapInArrow(_document_terms, "label int, terms array<int>").toPandas()
+    toxic = int(table["label"].sum())
+    machine = FactorizationMachine(np.zeros(0, np.int64), float(np.log((toxic + 0.1) / (len(table) - toxic + 1))),
+                                   np.zeros((0, 1 + FACTORS), np.float32))
+    table = table[table["terms"].map(len) > 0]
+    if not len(table):
+        return machine
+    firsts = np.append(0, np.cumsum(table["terms"].map(len)))
     truth = table["label"].to_numpy(np.float32)
-
-    draw = np.random.default_rng(3)
-    machine = FactorizationMachine(
-        terms, np.array([np.log((toxic + 0.1) / (rows - toxic + 1))], np.float32), np.zeros(len(terms), np.float32),
-        draw.normal(0, 0.05, (len(terms), FACTORS)).astype(np.float32))
-
-    def gradients(chosen: np.ndarray) -> list[np.ndarray]:
-        x = present[chosen]
-        error = (sigmoid(machine.margins(x)) - truth[chosen]) / len(chosen)
-        pooled = x @ machine.factors
-        pairs = x.T @ (error[:, None] * pooled) - (x.T @ error)[:, None] * machine.factors
-        return [error.sum(keepdims=True), x.T @ error + 1e-4 * machine.linear, pairs + 1e-3 * machine.factors]
-
-    descend([machine.bias, machine.linear, machine.factors], gradients, batches(len(truth), 256, STEPS, seed=5))
+    machine.terms, terms = np.unique(np.concatenate(table["terms"].to_numpy()), return_inverse=True)
+    part = _evidence(terms, np.repeat(truth, np.diff(firsts)), len(machine.terms))
+    start = np.random.default_rng(3).normal(0, 0.05, (len(part), FACTORS))
+    machine.weights = np.concatenate([np.zeros_like(part), start], axis=1, dtype=np.float32)
+    steps, bias_steps = np.full_like(machine.weights, 0.01), 0.01
+    for rows in batches(len(truth), BATCH, STEPS, seed=5):
+        counts = np.diff(firsts)[rows]
+        begins = np.cumsum(counts) - counts
+        own = terms[np.repeat(firsts[rows] - begins, counts) + np.arange(counts.sum())]
+        weights = machine.weights[own] * part[own]
+        margins, sums = machine.margins(weights, begins)
+        error = (sigmoid(margins) - truth[rows]) * np.where(truth[rows] > 0, TOXIC_COST, 1)
+        slopes = np.repeat(sums, counts, axis=0) - weights
+        slopes[:, 0] = 1
+        slopes *= np.repeat(error, counts)[:, None] * part[own]
+        # Only the batch's own terms move, each by steps that shorten as it is seen more.
+        order = np.argsort(own, kind="stable")
+        moved, at = np.unique(own[order], return_index=True)
+        gradient = np.add.reduceat(slopes[order], at, axis=0) + SHRINKAGE * machine.weights[moved]
+        steps[moved] += gradient**2
+        machine.weights[moved] -= RATE * gradient / np.sqrt(steps[moved])
+        bias_steps += error.sum()**2
+        machine.bias -= float(RATE * error.sum() / np.sqrt(bias_steps))
+    machine.weights *= part
     return machine
 
 
@@ -108,7 +132,7 @@ def toxicity_scores(documents: DataFrame, machine: FactorizationMachine) -> Data
     null text counts as empty and gets the score of a text without known terms.
     Repeated rows and rows without a doc_id are scored like any other."""
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(1 << TERM_BITS, -1)
+        place = np.full(1 << TERM_BITS, -1, np.int32)
         place[machine.terms] = np.arange(len(machine.terms))
         for batch in frames:
             content, places = text_bytes(column(batch, "text"))
@@ -117,7 +141,7 @@ def toxicity_scores(documents: DataFrame, machine: FactorizationMachine) -> Data
                 terms, firsts = _terms(content[places[low]:places[high]], places[low:high + 1] - places[low])
                 found = place[terms]
                 at = np.flatnonzero(found >= 0)
-                scores[low:high] = machine.score(np.searchsorted(firsts, at, "right") - 1, found[at], high - low)
+                scores[low:high] = machine.score(np.searchsorted(firsts, at, "right") - 1, found[at].astype(np.int64), high - low)
             yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")

@@ -2,10 +2,14 @@
 
 import random
 import re
-from collections import defaultdict
+import time
+
+import numpy as np
+import pyarrow as pa
 
 from made_up import DOCUMENT, rows, words
-from tessera.llm.decontamination import benchmark_matches, without_benchmark_items
+from tessera.llm.decontamination import ItemIndex, _search, _words, benchmark_matches, without_benchmark_items
+from tessera.llm.hashing import shingles, text_bytes
 from tessera.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tessera.llm.quality_rules import judge_documents, without_rejected
 from tessera.llm.sharding import assign_shards
@@ -97,3 +101,44 @@ def test_items_are_found_inside_documents_of_any_length(spark, odd, nothing):
     assert {r.doc_id for r in without_benchmark_items(documents, benchmark).collect()} == set(texts) - {d for d, _ in expected}
     assert benchmark_matches(odd, benchmark).count() == benchmark_matches(nothing, benchmark).count() == 0
     assert without_benchmark_items(odd, benchmark.limit(0)).count() == 13
+
+
+def plain_matches(texts, items, size=5, percent=80):
+    """All (document, item) pairs by the share of the item's shingles that the document has."""
+    def found(text, length):
+        own = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        return own, {tuple(own[i:i + length]) for i in range(len(own) - length + 1)}
+    matches = set()
+    for item, text in items.items():
+        length = min(size, len(found(text, 1)[0]))
+        wanted = found(text, length)[1] if length else set()
+        matches |= {(doc_id, item) for doc_id, document in texts.items()
+                    if wanted and 100 * len(wanted & found(document, length)[1]) >= percent * len(wanted)}
+    return matches
+
+
+def test_matches_equal_those_of_all_pairs(spark):
+    # Made-up items: many share an opening, some have fewer words than a shingle, one is a single word.
+    draw, opening = random.Random(3), words(1, 30)
+    items = {i: " ".join(opening + words(100 + i, draw.randrange(1, 25), 10**9)) for i in range(60)}
+    items |= {100: "Quick brown fox", 101: "jumps", 102: "over the lazy sleeping dog", 103: "w1 w2"}
+    texts = {doc_id: " ".join(words(900 + doc_id, 60, 30)) for doc_id in range(40)}
+    texts |= {100 + i: f"x {items[i]} y" for i in range(0, 60, 7)} | {200: " ".join(opening), 201: "a quick, BROWN fox", 202: "jumps!", 203: "quick brown"}
+    texts |= {204: "over the lazy sleeping dog", 205: "over the lazy sleeping cat", 206: "fox quick brown"}
+    found = benchmark_matches(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                              spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    expected = plain_matches(texts, items)
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
+    assert {(201, 100), (202, 101), (204, 102)} <= expected
+
+
+def test_items_with_one_opening_cost_no_more_than_others():
+    def seconds(opening):
+        texts = [" ".join(opening + words(i, 20, 10**9)) for i in range(5000)]
+        sets = [np.unique(shingles(*_words(*text_bytes(pa.array([text]))), 5)[0]) for text in texts]
+        batch = pa.RecordBatch.from_pydict({"doc_id": list(range(20)), "text": [" ".join(words(7, 30) + words(9, 50))] * 20})
+        search = _search({5: ItemIndex(list(range(5000)), sets)}, 5, 80)
+        begin = time.perf_counter()
+        assert sum(found.num_rows for found in search([batch])) == 0
+        return time.perf_counter() - begin
+    assert seconds(words(7, 30)) < 0.5 + 10 * seconds([])

@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from made_up import DOCUMENT, rows, words
+from tessera.llm import language_id, quality_classifier
 from tessera.llm.language_id import fit_languages, identify_languages
 from tessera.llm.quality_classifier import fit_quality, quality_scores
+from tessera.llm.storage import draw
 from tessera.llm.toxicity import fit_toxicity, toxicity_scores, without_toxic
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -17,10 +20,10 @@ def accuracy(scores, truth, threshold=0.5):
 
 
 def test_languages(spark, odd, nothing):
-    draw = random.Random(1)
+    rng = random.Random(1)
     syllables = {"aa": ["ba", "ko", "mi", "tu", "ra"], "bb": ["sch", "en", "gro", "ü", "ft"], "cc": ["eau", "ou", "tré", "li", "que"]}
     def text(lang):
-        return " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(draw.randrange(3, 60)))
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(rng.randrange(3, 60)))
     made = rows(*((i, text(lang), lang) for i in range(300) for lang in [sorted(syllables)[i % 3]]))
     documents = spark.createDataFrame(made, DOCUMENT)
     fitted = fit_languages(documents.where("doc_id < 200"))
@@ -34,9 +37,9 @@ def test_languages(spark, odd, nothing):
 
 
 def test_a_rare_language_is_learned_from_a_small_sample(spark):
-    draw = random.Random(2)
+    rng = random.Random(2)
     def text(syllables):
-        return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(60))
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(60))
     made = rows(*((i, text(["ba", "ko", "mi", "tu"]), "common") for i in range(2000)),
                 *((5000 + i, text(["sch", "en", "gro", "ft"]), "rare") for i in range(6)))
     documents = spark.createDataFrame(made, DOCUMENT)
@@ -59,6 +62,39 @@ def test_toxicity_needs_the_pair_of_terms(spark, odd, nothing):
     assert without_toxic(odd, fit_toxicity(odd, labels.limit(0))).count() == 13
 
 
+def test_a_pair_is_learned_among_thousands_of_terms(spark):
+    # Made-up rule as above, in texts whose other words are drawn from thousands, of which 600 alone make a text toxic.
+    rng, made, truth = random.Random(5), [], {}
+    for i in range(4000):
+        first, second, alone = i % 2, i // 2 % 2, i % 10 == 9
+        extra = [f"bad{rng.randrange(600)}" for _ in range(8)] if alone else []
+        made.append((i, " ".join(words(i, 20, 5000) + extra + ["rats"] * first + ["neighbours"] * second)))
+        truth[i] = bool(first and second) or alone
+    labels = spark.createDataFrame([(i, None, int(toxic)) for i, toxic in truth.items()], LABELS)
+    documents = spark.createDataFrame(rows(*made), DOCUMENT)
+    machine = fit_toxicity(documents, labels.where("doc_id < 3000"))
+    assert len(machine.terms) > 5000
+    assert accuracy(toxicity_scores(documents.where("doc_id >= 3000"), machine), truth) > 0.95
+
+
+def test_sampling_rates_of_very_large_languages(spark):
+    rates = dict(language_id._rates({"en": 10**10, "de": 10**10, "rare": 5}, 20_000))
+    assert rates["rare"] == 1 and 0.9e-6 < rates["en"] < 1.1e-6
+    drawn = spark.range(4_000_000).where(draw("id") < 1e-5).count()
+    assert 10 < drawn < 90
+    # A column of the same name as one that sampling uses does no harm.
+    made = spark.createDataFrame([(i, "some words", "en", "x") for i in range(10)], "doc_id long, text string, lang string, rate string")
+    assert fit_languages(made).languages == ["en"]
+
+
+def test_vectors_do_not_depend_on_neighbouring_texts():
+    def vectors(texts):
+        batch = pa.RecordBatch.from_pydict({"text": texts})
+        return next(quality_classifier._neighbours([batch])).to_pydict()
+    texts = ["one two three", "", "four", "five six"]
+    assert vectors(texts) == vectors(texts[::-1])
+
+
 def test_quality_of_repetitive_and_garbled_texts(spark, odd, nothing):
     made, labels, truth = [], [], {}
     for i in range(900):
