@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,11 +77,11 @@ class FactorizationMachine:
         return sigmoid(margins)
 
 
-def _evidence(terms: np.ndarray, truth: np.ndarray, count: int) -> np.ndarray:
-    """The part of each term that counts.  Most terms are rare, and the labels of
-    their few documents say little, so they start from almost nothing."""
-    seen, toxic = np.bincount(terms, minlength=count), np.bincount(terms, truth, count)
-    deviations = np.abs(toxic - seen * truth.mean()) / np.sqrt(seen + 5) if count else np.zeros(0)
+def _evidence(seen: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """The part of each term that counts, by how many documents and toxic ones have
+    it.  Most terms are rare, and the labels of their few documents say little, so
+    they start from almost nothing."""
+    deviations = np.abs(toxic - seen * share) / np.sqrt(seen + 5)
     return np.clip(deviations / FULL_EVIDENCE, LEAST_PART, 1).astype(np.float32)[:, None]
 
 
@@ -89,19 +90,28 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_documents: int
     ``toxic`` 0 or 1.  Every hashed term of the sample gets a weight and a vector.
     Without labels no text counts as toxic."""
     sample = labelled_sample(documents, labels, "toxic", sample_documents)
-    table = sample.select("label", "text").mapInArrow(_document_terms, "label int, terms array<int>").toPandas()
-    toxic = int(table["label"].sum())
-    machine = FactorizationMachine(np.zeros(0, np.int64), float(np.log((toxic + 0.1) / (len(table) - toxic + 1))),
+    table = sample.select("label", "text").mapInArrow(_document_terms, "label int, terms array<int>").toArrow()
+    truth = table["label"].to_numpy().astype(np.float32)
+    toxic = int(truth.sum())
+    machine = FactorizationMachine(np.zeros(0, np.int64), float(np.log((toxic + 0.1) / (len(truth) - toxic + 1))),
                                    np.zeros((0, 1 + FACTORS), np.float32))
-    table = table[table["terms"].map(len) > 0]
-    if not len(table):
+    counts = pc.list_value_length(table["terms"]).to_numpy().astype(np.int64)
+    truth, counts = truth[counts > 0], counts[counts > 0]
+    if not len(truth):
         return machine
-    firsts = np.append(0, np.cumsum(table["terms"].map(len)))
-    truth = table["label"].to_numpy(np.float32)
-    machine.terms, terms = np.unique(np.concatenate(table["terms"].to_numpy()), return_inverse=True)
-    part = _evidence(terms, np.repeat(truth, np.diff(firsts)), len(machine.terms))
-    start = np.random.default_rng(3).normal(0, 0.05, (len(part), FACTORS))
-    machine.weights = np.concatenate([np.zeros_like(part), start], axis=1, dtype=np.float32)
+    firsts = np.append(0, np.cumsum(counts))
+    # All slots are counted at once, which takes less memory than sorting all terms.
+    slots = pc.list_flatten(table["terms"]).to_numpy()
+    seen = np.bincount(slots, minlength=1 << TERM_BITS)
+    in_toxic = np.bincount(slots[np.repeat(truth > 0, counts)], minlength=1 << TERM_BITS)
+    machine.terms = np.flatnonzero(seen)
+    place = np.zeros(1 << TERM_BITS, np.int32)
+    place[machine.terms] = np.arange(len(machine.terms))
+    terms = place[slots]
+    part = _evidence(seen[machine.terms], in_toxic[machine.terms], float(truth.mean()))
+    del table, slots, seen, in_toxic, place
+    machine.weights = np.zeros((len(part), 1 + FACTORS), np.float32)
+    machine.weights[:, 1:] = np.random.default_rng(3).standard_normal((len(part), FACTORS), np.float32) * 0.05
     steps, bias_steps = np.full_like(machine.weights, 0.01), 0.01
     for rows in batches(len(truth), BATCH, STEPS, seed=5):
         counts = np.diff(firsts)[rows]
