@@ -111,28 +111,34 @@ class ItemIndex:
         return np.unique(self.owners[np.repeat(high - np.cumsum(counts), counts) + np.arange(counts.sum())], return_counts=True)
 
 
+def _found(texts: pa.Array, indexes: dict[int, ItemIndex], size: int, percent: int) -> list[tuple]:
+    """Search texts for items with shingles of each length: position of the text,
+    item, shingles in common and shingles of the item.  Shingles shorter than
+    ``size`` are whole items, so meeting one is finding the item."""
+    content, places = text_bytes(texts)
+    found = []
+    for low, high in text_groups(places):
+        words, word_firsts = _words(content[places[low]:places[high]], places[low:high + 1] - places[low])
+        for length, index in indexes.items():
+            hashes, firsts = shingles(words, word_firsts, length)
+            rows = set()
+            if length < size:
+                rows.update((np.searchsorted(firsts, np.flatnonzero(np.isin(hashes, index.shingles)), "right") - 1).tolist())
+            else:
+                for start, end in set(index.candidates(hashes)):
+                    rows.update(range(int(np.searchsorted(firsts, start, "right")) - 1, int(np.searchsorted(firsts, end))))
+            for row in sorted(row for row in rows if row < high - low):
+                items, common = index.shared(np.unique(hashes[firsts[row]:firsts[row + 1]]))
+                enough = 100 * common >= percent * index.sizes[items]
+                found += [(low + row, index.ids[item], n, index.sizes[item])
+                          for item, n in zip(items[enough].tolist(), common[enough].tolist())]
+    return found
+
+
 def _search(indexes: dict[int, ItemIndex], size: int, percent: int):
-    """Search for items with shingles of each length.  Those shorter than ``size``
-    are whole items, so meeting the shingle is finding the item."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, places = text_bytes(column(batch, "text"))
-            found = []
-            for low, high in text_groups(places):
-                words, word_firsts = _words(content[places[low]:places[high]], places[low:high + 1] - places[low])
-                for length, index in indexes.items():
-                    hashes, firsts = shingles(words, word_firsts, length)
-                    texts = set()
-                    if length < size:
-                        texts.update((np.searchsorted(firsts, np.flatnonzero(np.isin(hashes, index.shingles)), "right") - 1).tolist())
-                    else:
-                        for start, end in set(index.candidates(hashes)):
-                            texts.update(range(int(np.searchsorted(firsts, start, "right")) - 1, int(np.searchsorted(firsts, end))))
-                    for row in sorted(row for row in texts if row < high - low):
-                        items, common = index.shared(np.unique(hashes[firsts[row]:firsts[row + 1]]))
-                        enough = 100 * common >= percent * index.sizes[items]
-                        found += [(low + row, index.ids[item], n, index.sizes[item])
-                                  for item, n in zip(items[enough].tolist(), common[enough].tolist())]
+            found = _found(column(batch, "text"), indexes, size, percent)
             rows, items, common, sizes = zip(*found) if found else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [column(batch, "doc_id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()),
@@ -141,6 +147,33 @@ def _search(indexes: dict[int, ItemIndex], size: int, percent: int):
     return run
 
 
+def _without_found(indexes: dict[int, ItemIndex], size: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(len(batch), bool)
+            clean[[row for row, *_ in _found(column(batch, "text"), indexes, size, percent)]] = False
+            yield batch.filter(pa.array(clean))
+    return run
+
+
+def _item_blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[dict[int, ItemIndex], bool]]:
+    """The items in blocks of bounded size, indexed by the length of their
+    shingles, and whether there are several blocks."""
+    items = written(benchmark.select(F.col("item_id").cast("long"), "text")
+                    .mapInArrow(_item_sets(size), "item_id long, words long, n long, shingles binary").where("n > 0"),
+                    "benchmark-items")
+    total = items.agg(F.sum("n")).first()[0] or 0
+    blocks = max(1, -(-total // BLOCK_SHINGLES))
+    for block in range(blocks):
+        lengths = defaultdict(lambda: ([], []))
+        for row in items.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block).collect():
+            ids, sets = lengths[row["words"]]
+            ids.append(row["item_id"])
+            sets.append(np.frombuffer(row["shingles"], np.uint64))
+        if lengths:
+            yield {length: ItemIndex(*block_items) for length, block_items in lengths.items()}, blocks > 1
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Every document that holds ``percent`` of an item's shingles, with the item.
 
@@ -151,30 +184,21 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle_words:
     wherever its whole word sequence occurs; one without words never is.  Null
     texts count as empty.  Repeated rows match as often as they occur.
     """
-    items = written(benchmark.select(F.col("item_id").cast("long"), "text")
-                    .mapInArrow(_item_sets(shingle_words), "item_id long, words long, n long, shingles binary").where("n > 0"),
-                    "benchmark-items")
-    total = items.agg(F.sum("n")).first()[0] or 0
-    blocks = max(1, -(-total // BLOCK_SHINGLES))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, n_shared long, n_item_shingles long"
     found = []
-    for block in range(blocks):
-        lengths = defaultdict(lambda: ([], []))
-        for row in items.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block).collect():
-            ids, sets = lengths[row["words"]]
-            ids.append(row["item_id"])
-            sets.append(np.frombuffer(row["shingles"], np.uint64))
-        if lengths:
-            indexes = {length: ItemIndex(*block_items) for length, block_items in lengths.items()}
-            matches = texts.mapInArrow(_search(indexes, shingle_words, percent), schema)
-            # With several blocks each is searched for at once, so only one is held at a time.
-            found.append(written(matches, "benchmark-block") if blocks > 1 else matches)
+    for indexes, several in _item_blocks(benchmark, shingle_words):
+        matches = texts.mapInArrow(_search(indexes, shingle_words, percent), schema)
+        # With several blocks each is searched for at once, so only one is held at a time.
+        found.append(written(matches, "benchmark-block") if several else matches)
     return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
-def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item.  Rows without a
-    doc_id stay, since nothing can name them."""
-    matches = written(benchmark_matches(documents, benchmark), "benchmark-matches")
-    return documents.join(matches.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without those that hold a benchmark item.  Each row is judged by
+    its own text, whatever its doc_id."""
+    for indexes, several in _item_blocks(benchmark, shingle_words):
+        documents = documents.mapInArrow(_without_found(indexes, shingle_words, percent), documents.schema)
+        if several:
+            documents = written(documents, "without-benchmark-block")
+    return documents

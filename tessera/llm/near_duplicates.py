@@ -203,10 +203,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates: the one
-    with the smallest doc_id.  Of repeated rows with one doc_id one stays; rows
-    without a doc_id stay, since nothing can name them."""
-    groups = near_duplicates(documents, shingle_words, percent)
-    kept = groups.where("kept and doc_id is not null").select("doc_id")
-    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(documents.columns).union(documents.where("doc_id is null"))
+    """``documents`` with one row of each group of near duplicates: the one with the
+    smallest doc_id, or any if none has one.  Rows are told apart by a number of
+    their own, so different texts under one doc_id all stay.  Null texts and texts
+    without words stay too."""
+    rows = written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, percent)
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")

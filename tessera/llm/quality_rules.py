@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import written
+from tessera.operators.joins import broadcast_if_small
 
 WINDOW = 8
 LEAST_WORDS = 20
@@ -114,8 +115,10 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 
 def without_rejected(documents: DataFrame) -> DataFrame:
-    """``documents`` that pass the rules and whose host does.  Of documents that
-    share a doc_id all go if one is rejected; rows without a doc_id stay, since
-    nothing can name them."""
-    rejected = judge_documents(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` that pass the rules and whose host does.  Each row is judged by
+    its own text and host, whatever its doc_id."""
+    # Whole rows take the place of ids, so a verdict needs no way back to its row.
+    measures = written(document_measures(documents.select(F.struct("*").alias("doc_id"), "source", "text")), "judged-documents")
+    rejected = host_verdicts(measures).where("host_rejected").select("host")
+    return (measures.where("not base_failed and not garbled")
+            .join(broadcast_if_small(rejected), "host", "left_anti").select("doc_id.*"))

@@ -8,7 +8,7 @@ so pairs cost no more than terms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,12 +135,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_documents: int
     return machine
 
 
-def toxicity_scores(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text.
-
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  A
-    null text counts as empty and gets the score of a text without known terms.
-    Repeated rows and rows without a doc_id are scored like any other."""
+def _scored(machine: FactorizationMachine, result: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]):
+    """Score the texts of every batch; ``result`` makes the rows to return of a batch and its scores."""
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.full(1 << TERM_BITS, -1, np.int32)
         place[machine.terms] = np.arange(len(machine.terms))
@@ -152,13 +148,26 @@ def toxicity_scores(documents: DataFrame, machine: FactorizationMachine) -> Data
                 found = place[terms]
                 at = np.flatnonzero(found >= 0)
                 scores[low:high] = machine.score(np.searchsorted(firsts, at, "right") - 1, found[at].astype(np.int64), high - low)
-            yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array(scores)], ["doc_id", "score"])
+            yield result(batch, scores)
+    return run
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+def toxicity_scores(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every whole text.
+
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  A
+    null text counts as empty and gets the score of a text without known terms.
+    Repeated rows and rows without a doc_id are scored like any other."""
+    def result(batch: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scored(machine, result), "doc_id long, score double")
 
 
 def without_toxic(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
-    """``documents`` without those whose score reaches ``TOXIC_SCORE``.  Rows
-    without a doc_id stay, since nothing can name them."""
-    toxic = toxicity_scores(documents, machine).where(F.col("score") >= TOXIC_SCORE).select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` without those whose score reaches ``TOXIC_SCORE``.  Each row is
+    judged by its own text, whatever its doc_id."""
+    def result(batch: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
+        return batch.filter(pa.array(scores < TOXIC_SCORE))
+
+    return documents.mapInArrow(_scored(machine, result), documents.schema)

@@ -50,7 +50,7 @@ def test_rule_measures(spark, odd, nothing):
     assert found[2].kept and not found[3].kept and found[3].n_words == 0
     assert judge_documents(odd).count() == 13 and judge_documents(nothing).count() == 0
     # Nearly all documents of the host of document 6 fail, so it goes with them.
-    assert {r.doc_id for r in without_rejected(odd).collect()} == {None, 7}
+    assert {r.doc_id for r in without_rejected(odd).collect()} == {7}
 
 
 def test_a_host_that_fails_throughout_is_rejected(spark):
@@ -103,6 +103,23 @@ def test_items_are_found_inside_documents_of_any_length(spark, odd, nothing):
     assert without_benchmark_items(odd, benchmark.limit(0)).count() == 13
 
 
+def test_filters_judge_each_row_by_its_own_text(spark):
+    # Made-up rows of which some have no doc_id or share one.
+    clean, other, item = " ".join(words(21, 60)), " ".join(words(22, 60)), " ".join(words(23, 30))
+    documents = spark.createDataFrame(rows((None, clean), (None, clean), (5, clean), (5, other), (5, "too short"), (None, "too short"),
+                                           (None, item + " " + other), (6, item + " " + other)), DOCUMENT)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+
+    def left(frame):
+        assert frame.columns == documents.columns
+        return sorted(((r.doc_id or 0, r.text) for r in frame.collect()))
+
+    whole = left(documents)
+    assert left(without_rejected(documents)) == [row for row in whole if row[1] != "too short"]
+    assert left(without_benchmark_items(documents, benchmark)) == [row for row in whole if item not in row[1]]
+    assert left(without_near_duplicates(documents)) == sorted([(5, clean), (5, other), (5, "too short"), (6, item + " " + other)])
+
+
 def plain_matches(texts, items, size=5, percent=80):
     """All (document, item) pairs by the share of the item's shingles that the document has."""
     def found(text, length):

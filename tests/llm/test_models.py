@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from made_up import DOCUMENT, rows, words
 from tessera.llm import language_id, quality_classifier
@@ -60,6 +61,9 @@ def test_toxicity_needs_the_pair_of_terms(spark, odd, nothing):
     assert accuracy(toxicity_scores(documents.where("doc_id >= 1200"), machine), truth) > 0.97
     assert toxicity_scores(odd, machine).count() == 13 and toxicity_scores(nothing, machine).count() == 0
     assert without_toxic(odd, fit_toxicity(odd, labels.limit(0))).count() == 13
+    unnamed = documents.withColumn("doc_id", F.lit(None).cast("long"))
+    harmless = {r.text for r in without_toxic(unnamed, machine).collect()}
+    assert 1150 < len(harmless) < 1250 and not any("rats" in text and "neighbours" in text for text in harmless)
 
 
 def test_a_pair_is_learned_among_thousands_of_terms(spark):
