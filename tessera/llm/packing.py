@@ -24,6 +24,9 @@ from tessera.llm.hashing import text_bytes, text_groups
 from tessera.llm.storage import numbered, written
 from tessera.llm.tokenization import chunk_pieces, chunk_starts, column, read_definition, spread_ids
 
+# Texts that a worker tokenizes at once, in bytes.
+GROUP_BYTES = 1 << 21
+
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, most_tokens: int, end_id: int) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids`` of each piece.
@@ -39,7 +42,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, most_tokens: int
         for batch in batches:
             content, places = text_bytes(column(batch, "text"))
             doc_ids = column(batch, "doc_id")
-            for low, high in text_groups(places):
+            for low, high in text_groups(places, GROUP_BYTES):
                 part, own = content[places[low]:places[high]], places[low:high + 1] - places[low]
                 starts = chunk_starts(part, own)
                 rows = table.find(part, starts)

@@ -25,6 +25,8 @@ from tessera.llm.training import batches, sigmoid
 # Labelled documents that the model learns from, about.
 SAMPLE_DOCUMENTS = 20_000
 TERM_BITS = 20
+# Texts that a worker scores at once, in bytes.
+GROUP_BYTES = 1 << 21
 FACTORS = 8
 # Batches that the machine learns from, their size and the first step's length.
 STEPS = 800
@@ -143,7 +145,7 @@ def _scored(machine: FactorizationMachine, result: Callable[[pa.RecordBatch, np.
         for batch in frames:
             content, places = text_bytes(column(batch, "text"))
             scores = np.zeros(len(batch))
-            for low, high in text_groups(places):
+            for low, high in text_groups(places, GROUP_BYTES):
                 terms, firsts = _terms(content[places[low]:places[high]], places[low:high + 1] - places[low])
                 found = place[terms]
                 at = np.flatnonzero(found >= 0)
