@@ -204,12 +204,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates: the one with the
-    smallest doc_id, or any if none has one.  Rows are told apart by a number of
-    their own, so different texts under one doc_id all stay.  Null texts and texts
-    without words stay too."""
-    rows = written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, percent)
-    ids = rows.select("row", F.col("document.doc_id").alias("id"))
-    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
-            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    smallest doc_id.  Rows without a doc_id go by a hash of their text, behind all
+    that have one.  Of different texts under one doc_id all stay if one does.  Of
+    null texts and texts without words one stays for each doc_id."""
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    named = documents.select(F.struct("*").alias("document"), F.coalesce(F.col("doc_id").cast("long"), by_text).alias("doc_id"), "text")
+    kept = near_duplicates(named, shingle_words, percent).where("kept").select("doc_id").distinct()
+    return (named.withColumn("text", F.xxhash64("text")).join(kept, "doc_id", "left_semi")
+            .dropDuplicates(["doc_id", "text"]).select("document.*"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import written
-from tessera.operators.joins import broadcast_if_small
 
 WINDOW = 8
 LEAST_WORDS = 20
@@ -116,9 +115,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 def without_rejected(documents: DataFrame) -> DataFrame:
     """``documents`` that pass the rules and whose host does.  Each row is judged by
-    its own text and host, whatever its doc_id."""
-    # Whole rows take the place of ids, so a verdict needs no way back to its row.
-    measures = written(document_measures(documents.select(F.struct("*").alias("doc_id"), "source", "text")), "judged-documents")
-    rejected = host_verdicts(measures).where("host_rejected").select("host")
-    return (measures.where("not base_failed and not garbled")
-            .join(broadcast_if_small(rejected), "host", "left_anti").select("doc_id.*"))
+    its own text and host, also where it has no doc_id or shares one."""
+    named = documents.select(F.struct("*").alias("document"), "source", "text",
+                             F.struct("doc_id", F.xxhash64("source", "text").alias("content")).alias("doc_id"))
+    rejected = judge_documents(named).where("not kept").select("doc_id").distinct()
+    return named.select("document", "doc_id").join(rejected, "doc_id", "left_anti").select("document.*")
