@@ -49,6 +49,21 @@ def test_staging_replaces_only_the_days_written(spark, scratch):
     assert back == {("2022-08-01", 0): "Z", ("2022-08-02", 0): "C"}
 
 
+def test_staged_files_do_not_grow_with_the_days(spark, scratch):
+    rows = [(source, f"2022-08-{day:02}", 1, 0, "A", dt.date(2022, 8, day), "TV", source) for source in (1, 2) for day in range(1, 21)]
+    sinks.write_staged_avro(spark.createDataFrame(rows, STAGED).coalesce(1), f"{scratch}/staged")
+    assert sum(name.endswith(".avro") for _, _, names in os.walk(scratch) for name in names) == 1
+    assert sorted(map(tuple, sinks.read_staged_avro(spark, f"{scratch}/staged").collect())) == sorted(rows)
+
+
+def test_each_page_is_a_json_file(spark, scratch):
+    rows = [(1, "2022-08-01", 1, '["é"]'), (1, "2022-08-01", 2, "[1,\n2]"), (None, "1/8: 50%", 1, "[]")]
+    pages = spark.createDataFrame(rows, "source_id bigint, sale_date string, page int, body string")
+    sinks.write_landed_pages(pages, f"file://{scratch}/landing", "run-1")
+    assert sum(name.endswith(".json") for _, _, names in os.walk(f"{scratch}/landing/data") for name in names) == 3
+    assert set(map(tuple, sinks.read_landed_pages(spark, f"file://{scratch}/landing").collect())) == set(rows)
+
+
 def test_landing_rerun_replaces_a_day_without_stale_pages(spark, scratch):
     now = dt.datetime(2022, 8, 2)
     body = json.dumps([{"client": "A", "purchase_date": "2022-08-01", "product": "TV", "price": 1}])
