@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.config import checkpoint_root
 from tessera.operators.joins import broadcast_if_small
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -63,10 +64,13 @@ def sample_sales_by_product(sales: DataFrame, fraction: float = 0.01, min_group:
     product, plus, for products with at least ``min_group`` rows, the row with
     the smallest draw, so no such product is left without a row.
 
-    ``sales`` carries each row's ``draw`` (see :func:`row_draw`).  Per-product
-    minima are one small aggregation; no product's rows are ever gathered in one task.
+    ``sales`` carries each row's ``draw`` (see :func:`row_draw`).  Rows are picked
+    where they are read, so no product's rows are ever gathered in one task.
     """
-    per_product = sales.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least"))
-    return (sales.join(per_product, "product_name")
-            .where((F.col("draw") < fraction) | ((F.col("n") >= min_group) & (F.col("draw") == F.col("least"))))
-            .select("client_id", "purchase_date", "product_name", "price"))
+    checkpoint_root(sales.sparkSession)
+    named = sales.where(F.col("product_name").isNotNull())
+    unpicked = (named.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("draw"))
+                .where((F.col("n") >= min_group) & (F.col("draw") >= fraction)).select("product_name", "draw").checkpoint())
+    least = named.where(F.col("draw") >= fraction).join(broadcast_if_small(unpicked), ["product_name", "draw"])
+    columns = ["client_id", "purchase_date", "product_name", "price"]
+    return named.where(F.col("draw") < fraction).select(*columns).union(least.select(*columns))

@@ -75,3 +75,13 @@ def test_sample_is_stratified_and_repeatable(spark, data_dir):
     again = retail.sample_sales_by_product(spark, root).collect()
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert Counter(map(tuple, first)) == Counter(map(tuple, again))
+
+
+def test_sample_picks_rows_where_they_are_read(spark):
+    # Made-up sales: one product's rows have draws above the share, so its smallest draw is picked.
+    rows = [(i, None, "TV", i, (i + 50) / 1000) for i in range(100)] + [(i, None, "Phone", i, i / 100) for i in range(100)]
+    sales = spark.createDataFrame(rows, "client_id long, purchase_date date, product_name string, price long, draw double")
+    sample = approx.sample_sales_by_product(sales)
+    assert sorted((r.product_name, r.client_id) for r in sample.collect()) == [("Phone", 0), ("TV", 0)]
+    # The row count of each product is never joined to all of its rows.
+    assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
