@@ -20,6 +20,8 @@ from tessera.operators.ranking import top_k_per_group
 MONEY = "decimal(38,2)"
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
+# Distinct-count sketches that one task holds, about.
+SKETCHES_PER_TASK = 10_000
 
 
 def _count() -> Column:
@@ -336,10 +338,15 @@ def store_copies_by_category(inventory, film_category, rental) -> DataFrame:
 
 def approx_distinct_renters_by_film(rental: DataFrame, inventory: DataFrame,
                                     rsd: float = 0.01) -> DataFrame:
-    """Exact rentals and estimated distinct renters (HyperLogLog++) per film."""
+    """Exact rentals and estimated distinct renters (HyperLogLog++) per film.
+
+    A film's sketch takes 13 KB, however few its rentals are.  Rentals are dealt by
+    film first, so each sketch is in one task only, and no task has too many."""
+    films = inventory.select("film_id").distinct().count()
+    tasks = max(inventory.sparkSession.sparkContext.defaultParallelism, films // SKETCHES_PER_TASK + 1)
     per_film = (rental.select("inventory_id", "customer_id")
                 .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-                .groupBy("film_id")
+                .repartition(tasks, "film_id").groupBy("film_id")
                 .agg(_count().alias("rentals"),
                      F.approx_count_distinct("customer_id", rsd).alias("estimate")))
     return per_film.select("film_id", "rentals",

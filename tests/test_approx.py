@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import duck
 from tessera.plans.reference_sql import reference_sql
-from tessera.plans.rentals import jobs as rentals
+from tessera.plans.rentals import analytics, jobs as rentals
 from tessera.plans.retail import approx, jobs as retail
 
 
@@ -85,3 +85,14 @@ def test_sample_picks_rows_where_they_are_read(spark):
     assert sorted((r.product_name, r.client_id) for r in sample.collect()) == [("Phone", 0), ("TV", 0)]
     # The row count of each product is never joined to all of its rows.
     assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_film_has_one_sketch(spark):
+    rental = spark.range(0, 400, 1, 8).selectExpr("id % 20 as inventory_id", "id as customer_id")
+    inventory = spark.range(20).selectExpr("id as inventory_id", "id % 5 as film_id")
+    found = analytics.approx_distinct_renters_by_film(rental, inventory)
+    assert {r.film_id: r.rentals for r in found.collect()} == {film: 80 for film in range(5)}
+    # The only shuffle by film comes before the sketches are made.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(film_id" in plan and "REPARTITION_BY_NUM" in plan
+    assert not any("hashpartitioning(film_id" in line and "ENSURE_REQUIREMENTS" in line for line in plan.splitlines())
