@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import age_band, age_in_years, strip_outer
+from tessera.sinks.files import stored_once
 
 # Every product counts, in one of so many groups by a hash of its name.
 PRODUCT_GROUPS = 256
 OLDEST_AGE_BAND = 110
+BAND_YEARS = 10
+# Clients whose features are joined at once, at most about.
+CLIENTS_PER_PART = 50_000
 
 
 def client_features(sales: DataFrame, product_groups: int = PRODUCT_GROUPS) -> tuple[DataFrame, list[str]]:
@@ -51,27 +55,29 @@ def labelled_clients(features: DataFrame, gold: DataFrame) -> DataFrame:
               .groupBy("client_id").agg(F.max("birth_date").alias("birth_date")))
     return (features.join(births, "client_id")
             .where(F.col("last_purchase").isNotNull())
-            .withColumn("age_band", age_band(age_in_years("birth_date", "last_purchase")))
+            .withColumn("age_band", age_band(age_in_years("birth_date", "last_purchase"), BAND_YEARS))
             .where(F.col("age_band").between(0, OLDEST_AGE_BAND)))
 
 
 def train_age_model(labelled: DataFrame, feature_cols: list[str]):
     """Multinomial logistic regression on standardised features.  Training is
     a distributed L-BFGS over partial gradient sums; the model holds one
-    weight per feature and band, whatever the number of clients."""
+    weight per feature and band, whatever the number of clients.  Bands are
+    numbered without gaps, since the model has a class for every number up to
+    the largest, and features are not centred, so that zeros take no memory."""
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="raw_features", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     model = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial",
                                maxIter=100, regParam=0.1)
     return Pipeline(stages=[assembler, scaler, model]).fit(
-        labelled.withColumn("label", F.col("age_band").cast("double")))
+        labelled.withColumn("label", (F.col("age_band") / BAND_YEARS).cast("double")))
 
 
 def predict_age_bands(model, clients: DataFrame) -> DataFrame:
     """Predicted band and the model's confidence in it."""
     scored = model.transform(clients)
     return scored.select(
-        "client_id", F.col("prediction").cast("int").alias("predicted_age_band"),
+        "client_id", (F.col("prediction") * BAND_YEARS).cast("int").alias("predicted_age_band"),
         F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
@@ -79,7 +85,12 @@ def predict_buyer_age_band(sales: DataFrame, customers: DataFrame, gold: DataFra
     """Predicted age band of every silver customer who has purchases but no
     known birth date."""
     features, cols = client_features(sales)
-    labelled = labelled_clients(features, gold)
+    features = stored_once(features, "buyer-features")
+    # Rows are wide but pack well, so by their packed size too many would share a task.
+    spark = sales.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), features.count() // CLIENTS_PER_PART + 1)
+    features = features.repartition(parts, "client_id")
+    labelled = labelled_clients(features, gold).coalesce(spark.sparkContext.defaultParallelism)
     model = train_age_model(labelled, cols)
     known = gold.where("birth_date is not null").select("client_id")
     wanted = (customers.where(F.col("client_id").isNotNull()).select("client_id").distinct()

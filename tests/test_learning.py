@@ -32,6 +32,8 @@ def test_age_model_learns_a_planted_signal(spark):
     scored = buyer_age.predict_age_bands(model, test).join(test.select("client_id", "age_band"), "client_id")
     accuracy = scored.select(F.avg((F.col("predicted_age_band") == F.col("age_band")).cast("double"))).first()[0]
     assert accuracy > 0.8
+    # One class for each band up to the largest, not for each year.
+    assert model.stages[-1].numClasses == 7
 
 
 def test_recommendations_are_unseen_and_complete(spark, data_dir):
