@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import strip_outer
 from tessera.operators.joins import broadcast_if_small
+from tessera.sinks.files import stored_once
 
 BASKET = ["client_id", "purchase_date"]
 # Products of one basket in a tile, about.
@@ -23,9 +24,12 @@ def products_bought_together(sales: DataFrame, tile: int = TILE) -> DataFrame:
     """Pairs of products that share a basket: ``product_a`` (the smaller text),
     ``product_b``, the ``baskets`` that hold both, and the ``lift``, how many times
     more often that is than if products were bought independently.  Products that
-    differ only in case or outer white space are one."""
-    items = (sales.where("client_id is not null and purchase_date is not null")
-             .select(*BASKET, F.lower(strip_outer("product_name")).alias("product")).distinct())
+    differ only in case or outer white space are one.
+
+    The baskets are stored before they are joined, so sales are cleaned once and no
+    task has to find the distinct products beside its other work."""
+    items = stored_once(sales.where("client_id is not null and purchase_date is not null")
+                        .select(*BASKET, F.lower(strip_outer("product_name")).alias("product")).distinct(), "baskets")
     sizes = items.groupBy(*BASKET).agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("tiles"))
     large = broadcast_if_small(sizes.where("tiles > 1"))
     dealt = (items.join(large, BASKET, "left").fillna(1, ["tiles"])

@@ -29,6 +29,14 @@ def test_products_bought_together(spark, tile):
         assert found[a, b] == (n, pytest.approx(n * len(sets) / holding[a] / holding[b]))
 
 
+def test_baskets_read_the_sales_once(spark, scratch):
+    spark.createDataFrame([(1, D1, "tv", 1), (1, D1, "phone", 1)], SALES).write.parquet(f"{scratch}/sales")
+    sales = spark.read.parquet(f"{scratch}/sales")
+    pairs = baskets.products_bought_together(sales)
+    assert [r.baskets for r in pairs.collect()] == [1]
+    assert pairs.inputFiles() and not set(pairs.inputFiles()) & set(sales.inputFiles())
+
+
 def test_notification_recipients(spark):
     gold = [(1, "A@x ", None, "Lee"), (2, "a@x", "Ann", "Lee"), (2, "b@x", " ", None), (2, "a@X", "Ann", "Lee"), (3, "a@x", "Al", "Lee"),
             (None, "a@x", "Abe", "Lee"), (4, "c@x", "Cy", "Low"), (5, None, "Di", "May"), (5, "  ", "Di", "May"), (6, "f@x", "Flo", "Nye")]
