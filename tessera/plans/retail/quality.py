@@ -2,8 +2,8 @@
 
 These explain what the silver cleaning rules do to the raw text: which rows
 fail, how each spelling is read, and where repeats and late rows come from.
-They group by raw text, so each report is one aggregation with map-side
-combining, whatever the skew of individual values.
+They group by raw text and combine rows before they are brought together,
+whatever the skew of individual values.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from tessera.functions.cleaning import (
 )
 
 RAW_SALES_COLUMNS = ["CustomerId", "PurchaseDate", "Product", "Price", "src_file"]
+# Parts to which the copies of one line are dealt.
+COPY_PARTS = 16
 
 
 def _flags(df: DataFrame) -> DataFrame:
@@ -32,6 +34,17 @@ def quarantined_sales(raw_sales: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_client_id") | F.col("bad_date") | F.col("bad_price"))
 
 
+def counted_lines(raw_sales: DataFrame, count: str) -> DataFrame:
+    """The distinct raw lines, and in ``count`` how often each occurs.
+
+    Most lines occur once, so a task that counted the lines where it reads them would
+    keep nearly all of its input in memory.  They are dealt to smaller parts first, and
+    copies of one line to several parts, so that no line is the work of one task."""
+    dealt = (raw_sales.select(*RAW_SALES_COLUMNS, (F.monotonically_increasing_id() % COPY_PARTS).alias("_part"))
+             .repartition(*RAW_SALES_COLUMNS, "_part"))
+    return dealt.groupBy(*RAW_SALES_COLUMNS).agg(F.count(F.lit(1)).alias(count))
+
+
 def sales_quality_by_folder(raw_sales: DataFrame) -> DataFrame:
     """Per delivery folder: rows, cleaning failures, exact repeats and rows whose
     purchase date is before the delivery day.
@@ -84,9 +97,7 @@ def product_name_variants(raw_sales: DataFrame) -> DataFrame:
 
 def repeated_sales_rows(raw_sales: DataFrame) -> DataFrame:
     """Raw lines that occur more than once, with their number of copies."""
-    return (raw_sales.groupBy(*RAW_SALES_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    return counted_lines(raw_sales, "copies").where(F.col("copies") >= 2)
 
 
 def sales_delivery_lag(raw_sales: DataFrame) -> DataFrame:
