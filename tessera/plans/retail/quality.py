@@ -52,8 +52,7 @@ def sales_quality_by_folder(raw_sales: DataFrame) -> DataFrame:
     Identical rows are collapsed first (with their multiplicity), so the
     cleaning rules run once per distinct line and the repeat count falls out
     of the same aggregation."""
-    distinct_rows = (raw_sales.groupBy(*RAW_SALES_COLUMNS)
-                     .agg(F.count(F.lit(1)).alias("n")))
+    distinct_rows = counted_lines(raw_sales, "n")
     folder = path_segment_after("src_file", "sales")
     late = clean_date("PurchaseDate") < iso_date(folder)
     flagged = _flags(distinct_rows).withColumns({"folder": folder, "late": F.coalesce(late, F.lit(False))})

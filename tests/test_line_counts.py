@@ -21,6 +21,6 @@ def test_repeated_lines(spark):
 
 def test_lines_are_dealt_to_parts_before_they_are_counted(spark):
     lines = _lines(spark)
-    for report in (quality.repeated_sales_rows(lines),):
+    for report in (quality.repeated_sales_rows(lines), quality.sales_quality_by_folder(lines)):
         # The plan is written from the result down to the input.
         assert re.findall(r"Exchange|HashAggregate", plan(report).split("(1)")[0])[-1] == "Exchange"
