@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.joins import broadcast_if_small
 from tessera.plans.retail import layers, quality, snapshots
 from tessera.sinks import versioned
 from tessera.streaming.sinks import replace_whole, upsert_keys
@@ -102,16 +101,17 @@ def daily_product_revenue(spark: SparkSession, source: str, output: str, checkpo
                  .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.drop("event_time")
-        upsert_keys(batch, by_buyer, ["purchase_date", "product_name", "client_id"], "purchase_date",
-                    BY_BUYER_SCHEMA)
-        days = batch.select("purchase_date").distinct()
-        daily = (versioned.read_newest(spark, by_buyer, BY_BUYER_SCHEMA, ["purchase_date"])
-                 .join(broadcast_if_small(days), "purchase_date", "left_semi")
-                 .groupBy("purchase_date", "product_name")
+        version = upsert_keys(batch.drop("event_time"), by_buyer, ["purchase_date", "product_name", "client_id"],
+                              "purchase_date", BY_BUYER_SCHEMA)
+        if version is None:
+            return
+        # The new version holds all buyers of the days that the micro-batch touched, and no other day.
+        buyers = versioned.read_version(spark, by_buyer, version, BY_BUYER_SCHEMA)
+        daily = (buyers.groupBy("purchase_date", "product_name")
                  .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
                       F.count("client_id").alias("buyers")))
-        versioned.write_version(daily, output, ["purchase_date"], scope=days)
+        versioned.write_version(daily.repartition("purchase_date"), output, ["purchase_date"],
+                                scope=buyers.select("purchase_date"))
 
     writer = per_buyer.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, wait, trigger)

@@ -10,28 +10,42 @@ the table never double-counts, and no file is ever overwritten or deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_small
 from tessera.sinks import versioned
 
+# About how many changed rows share a file.
+ROWS_PER_FILE = 500_000
 
-def upsert_keys(batch: DataFrame, root: str, keys: list[str], partition_key: str, schema: str) -> None:
+
+def upsert_keys(batch: DataFrame, root: str, keys: list[str], partition_key: str, schema: str) -> str | None:
     """Replace the rows of ``batch``'s keys (matched null-safely) in the table
-    at ``root``, whose versions are kept per ``partition_key``."""
+    at ``root``, whose versions are kept per ``partition_key``.
+
+    ``batch`` is computed once.  Returns the version written, which holds all rows
+    of every partition key in ``batch``, or None when ``batch`` is empty."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        if batch.limit(1).count() == 0:
-            return
-        touched = batch.select(partition_key).distinct()
-        current = (versioned.read_newest(spark, root, schema, [partition_key])
-                   .join(broadcast_if_small(touched), partition_key, "left_semi"))
-        new_keys = batch.select(*[batch[k].alias(f"_new_{k}") for k in keys])
-        kept = current.join(new_keys, [current[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys],
-                            "left_anti")
-        merged = kept.unionByName(batch.select(*kept.columns))
-        versioned.write_version(merged, root, [partition_key], scope=touched)
+        rows = batch.count()
+        if rows == 0:
+            return None
+        touched = batch.select(partition_key).distinct().persist()
+        values = [row[0] for row in touched.collect()]
+        # Named values let the read skip the folders of all other partition keys.
+        current = versioned.read_newest(spark, root, schema, [partition_key]).where(F.col(partition_key).isin(values))
+        # The batch stands in this plan once: Spark would compute a second mention anew.
+        both = (current.withColumn("_new", F.lit(False))
+                .unionByName(batch.select(*current.columns).withColumn("_new", F.lit(True))))
+        merged = (both.withColumn("_replaced", F.max("_new").over(Window.partitionBy(*keys)))
+                  .where(F.col("_new") == F.col("_replaced")).drop("_new", "_replaced"))
+        # A folder gets files by its number of rows, not one from every task.
+        parts = rows // (len(values) * ROWS_PER_FILE) + 1
+        merged = merged.repartition(partition_key, F.pmod(F.xxhash64(*keys), F.lit(parts)))
+        version = versioned.write_version(merged, root, [partition_key], scope=touched)
+        touched.unpersist()
+        return version
     finally:
         batch.unpersist()
 

@@ -1,6 +1,7 @@
 """Streaming jobs on made-up files that arrive in batches, with restarts."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 from tessera.plans.retail import layers
@@ -44,6 +45,16 @@ def test_daily_revenue_stream_upserts_groups(spark, scratch):
                    (dt.date(2022, 9, 5), "tv"): (1, 1, 1)}
 
 
+def test_daily_revenue_stream_writes_one_file_for_a_small_day(spark, scratch):
+    # Made-up buyers, enough for every task of the stream to hold some.
+    for first in (0, 200):
+        _land(spark, [(str(first + n), "2022-09-01", "TV", "2", "sales/2022-09-01/a.csv") for n in range(200)], f"{scratch}/in")
+        jobs.daily_product_revenue(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    rows = jobs.read_daily_product_revenue(spark, f"{scratch}/out").collect()
+    assert [tuple(r) for r in rows] == [(dt.date(2022, 9, 1), "TV", 400, 800, 400)]
+    assert len(glob.glob(f"{scratch}/out_by_buyer/data/**/*.parquet", recursive=True)) == 2
+
+
 def test_hourly_payments_and_open_rentals(spark, scratch):
     pay = "payment_id bigint, customer_id bigint, staff_id int, rental_id bigint, amount decimal(5,2), payment_date timestamp"
     t0 = dt.datetime(2023, 1, 1, 10, 5)
