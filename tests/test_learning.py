@@ -3,7 +3,9 @@ and a forecast back-test on the rental tables."""
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.catalog import Tables
@@ -82,3 +84,33 @@ def test_every_product_is_a_feature(spark):
     features, names = buyer_age.client_features(sales)
     mixes = [sum(r[n] for n in names if n.startswith("mix_")) for r in features.collect()]
     assert len(mixes) == 30 and all(m == 1 for m in mixes)
+
+
+def test_only_films_that_can_win_are_scored(spark, monkeypatch):
+    # Made-up factors: films get ever shorter, customer 0 has seen all long ones, customer 1 likes none.
+    rng = np.random.default_rng(5)
+    films = (rng.normal(size=(60, 4)) * 0.8 ** np.arange(60)[:, None]).astype("float32")
+    customers = rng.normal(size=(50, 4)).astype("float32")
+    films[:, 0] = abs(films[:, 0])
+    customers[1] = (-1, 0, 0, 0)
+    seen = {c: set(range(40)) if c == 0 else {(c * 7 + n) % 60 for n in range(c % 5 + 1)} for c in range(50)}
+    factors = [spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], "id int, features array<float>")
+               for rows in (customers, films)]
+    counts = spark.createDataFrame([(c, f, 1) for c in seen for f in seen[c]], "customer_id int, film_id int, rentals long")
+    scored = []
+    best_in_bands = recommend._best_in_bands
+
+    def counted(pairs, *rest):
+        scored.append(pairs.count())
+        return best_in_bands(pairs, *rest)
+
+    monkeypatch.setattr(recommend, "_best_in_bands", counted)
+    monkeypatch.setattr(recommend, "BLOCK_CUSTOMERS", 7)
+    model = SimpleNamespace(userFactors=factors[0], itemFactors=factors[1])
+    found = {(r.customer_id, r.rank): r.film_id for r in recommend.recommend_unseen(model, counts, 3, band_films=6).collect()}
+    scores = customers @ films.T
+    expected = {(c, rank): film for c in seen for rank, film in
+                enumerate(sorted(set(range(60)) - seen[c], key=lambda f: -scores[c, f])[:3], 1)}
+    assert found == expected
+    # Ten bands: one for all customers, then less than half of the rest.
+    assert scored[0] == 50 and 0 < scored[1] < 50 * 9 / 2
